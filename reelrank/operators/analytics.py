@@ -245,8 +245,8 @@ def activity_histogram(counts: DataFrame, width: int = 20, upper: int | None = N
     ``<= upper``; with a minimum above ``upper`` there are no rows.
     """
     freq = count_frequencies(counts, col)
-    bounds = freq.agg(F.min("value").alias("m"), F.max("value").alias("M"))
-    end = F.col("M") if upper is None else F.lit(upper).cast("bigint")
+    bounds = freq.agg(F.min("value").alias("m"), F.max("value").alias("top"))
+    end = F.col("top") if upper is None else F.lit(upper).cast("bigint")
     bounds = bounds.withColumn("E", end)
 
     def bin_of(v):

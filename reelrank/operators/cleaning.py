@@ -57,7 +57,7 @@ def drop_rare_genres(
     exploded = items.select(*key, F.explode("genres").alias("genre"))
     rare = exploded.groupBy("genre").count().filter(F.col("count") < min_count).select("genre")
     doomed = exploded.join(rare, "genre", "left_semi").select(*key).distinct()
-    return items.join(doomed, key, "left_anti")
+    return items.join(doomed, key, "left_anti").select(*items.columns)
 
 
 def parse_title_year(items: DataFrame, text_col: str = "title_year") -> DataFrame:
@@ -82,7 +82,7 @@ def filter_years(items: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEA
 def ratings_of_known_items(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Keep rating rows whose item occurs among ``items``, each row once."""
     keys = items.select("item_id").distinct()
-    return ratings.join(keys, "item_id", "left_semi")
+    return ratings.join(keys, "item_id", "left_semi").select(*ratings.columns)
 
 
 def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
@@ -92,13 +92,13 @@ def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -
     semi-joined back, so a very active user is never sorted in one task.
     """
     active = ratings.groupBy("user_id").count().filter(F.col("count") >= min_ratings).select("user_id")
-    return ratings.join(active, "user_id", "left_semi")
+    return ratings.join(active, "user_id", "left_semi").select(*ratings.columns)
 
 
 def keep_rated_items(items: DataFrame, ratings: DataFrame) -> DataFrame:
     """Keep item rows whose item has at least one surviving rating."""
     keys = ratings.select("item_id").distinct()
-    return items.join(keys, "item_id", "left_semi")
+    return items.join(keys, "item_id", "left_semi").select(*items.columns)
 
 
 def filtered_catalogue(

@@ -1,14 +1,14 @@
 """Session construction and the shared work folder.
 
 Jobs that must survive the loss of executors cut lineage into the shared folder
-the cluster names in ``spark.checkpoint.dir``. The library only reads that
-setting; it never invents a machine-local folder.
+the cluster names in ``spark.checkpoint.dir``. The library reads that setting;
+on a cluster it never invents a machine-local folder.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -32,25 +32,31 @@ def build_session(app_name: str = "reelrank", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local default would not be
-    visible to other executors and would not survive their loss.
+    On a cluster the setting must name a folder every executor can reach; the
+    library never invents one there and raises instead. A local-mode session
+    (one machine, e.g. a test) without the setting gets a fresh folder of its
+    own for the life of the application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="reelrank-work-")
+            _LOCAL_ROOTS[sc.applicationId] = root
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root.rstrip("/")
 
 
-def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job's saved tables under the shared checkpoint root.
-
-    The folder depends only on the job name and its input locations, so a rerun
-    after a stop finds the tables the first run already completed.
-    """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(i) if "://" not in i else i for i in inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/reelrank/{job}-{digest}"
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared root for one run of ``job``; nothing in it exists yet."""
+    return f"{checkpoint_root(spark)}/reelrank/{job}-{uuid.uuid4().hex[:12]}"
