@@ -9,4 +9,12 @@ Every operator takes DataFrames and returns a DataFrame; nothing is collected to
 the driver except scalars and small bounded tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The pandas kernels run in Python workers that may not have this package
+# installed; pickling its functions by value ships them with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas", "session", "tables"]

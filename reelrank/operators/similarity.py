@@ -105,6 +105,7 @@ def _pair_kernel(n: int | None):
         if left.empty or right.empty:
             return _empty_pairs()
         same = int(left["ba"].iloc[0]) == int(left["bb"].iloc[0])
+        right = right.rename(columns={"r_item_id": "item_id", "r_term": "term", "r_weight": "weight"})
         ids_a, ids_b, sims = block_product(left, right)
         if same:
             np.fill_diagonal(sims, 0.0)
@@ -123,8 +124,13 @@ def _blocked(weights: DataFrame, n: int | None, block_size: int) -> DataFrame:
     left = rows.select(
         "item_id", "term", "weight", F.col("_blk").alias("ba"), F.explode(F.sequence(F.col("_blk"), F.lit(n_blocks - 1))).alias("bb")
     )
+    # the right side is renamed so that the two sides of this self-cogroup stay distinguishable
     right = rows.select(
-        "item_id", "term", "weight", F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("ba"), F.col("_blk").alias("bb")
+        F.col("item_id").alias("r_item_id"),
+        F.col("term").alias("r_term"),
+        F.col("weight").alias("r_weight"),
+        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("ba"),
+        F.col("_blk").alias("bb"),
     )
     return (
         left.groupBy("ba", "bb")

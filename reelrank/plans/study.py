@@ -6,10 +6,11 @@ documents, TF-IDF weights, neighbour tables) as a lazily built DataFrame. A
 query asks for the tables it needs and Catalyst plans the whole chain at once;
 nothing is computed until the caller acts on the result.
 
-The neighbour tables and the hold-out split are reused by many recommenders,
-so they are cut from their lineage with a reliable ``checkpoint`` into the
-shared checkpoint folder: a lost executor then costs a re-read, not a
-recomputation of the similarity kernel.
+Tables that many later steps read (cleaned ratings and items, item features,
+documents, the hold-out split, neighbour tables and collaborative lists) are
+cut from their lineage with a reliable ``checkpoint`` into the shared
+checkpoint folder: each is computed once per query, and a lost executor costs
+a re-read of the saved copy rather than a recomputation of the chain.
 """
 
 from __future__ import annotations
@@ -50,8 +51,14 @@ class Study:
         self.test_share = test_share
         self.seed = seed
         self._neighbors: dict[bool, DataFrame] = {}
+        self._documents: dict[bool, DataFrame] = {}
         self._cf: dict[int, DataFrame] = {}
 
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy."""
+        session.checkpoint_root(self.spark)
+        return df.checkpoint()
+
     # catalogue stages, in their fixed order
     @cached_property
     def distinct_catalogue(self) -> DataFrame:
@@ -80,11 +87,11 @@ class Study:
 
     @cached_property
     def clean_ratings(self) -> DataFrame:
-        return cleaning.keep_active_users(self.known_ratings, self.min_user_ratings)
+        return self.cut(cleaning.keep_active_users(self.known_ratings, self.min_user_ratings))
 
     @cached_property
     def clean_items(self) -> DataFrame:
-        return cleaning.keep_rated_items(self.year_catalogue, self.clean_ratings)
+        return self.cut(cleaning.keep_rated_items(self.year_catalogue, self.clean_ratings))
 
     @cached_property
     def ratings_per_user(self) -> DataFrame:
@@ -116,7 +123,7 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return enrichment.build_item_features(self.clean_items, self.id_map, self.metadata)
+        return self.cut(enrichment.build_item_features(self.clean_items, self.id_map, self.metadata))
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -129,9 +136,7 @@ class Study:
     # hold-out split
     @cached_property
     def split(self) -> DataFrame:
-        parts = evaluation.holdout_split(self.interactions, self.test_share, self.seed)
-        session.checkpoint_root(self.spark)
-        return parts.checkpoint()
+        return self.cut(evaluation.holdout_split(self.interactions, self.test_share, self.seed))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -163,14 +168,14 @@ class Study:
 
     def collaborative(self, k: int = 5) -> DataFrame:
         if k not in self._cf:
-            recs = factors.recommend_unseen(self.stand_in, self.train, k)
-            session.checkpoint_root(self.spark)
-            self._cf[k] = recs.checkpoint()
+            self._cf[k] = self.cut(factors.recommend_unseen(self.stand_in, self.train, k))
         return self._cf[k]
 
     # content features
     def documents(self, overview: bool = False) -> DataFrame:
-        return text.item_documents(self.features, overview)
+        if overview not in self._documents:
+            self._documents[overview] = self.cut(text.item_documents(self.features, overview))
+        return self._documents[overview]
 
     def weights(self, overview: bool = False) -> DataFrame:
         return text.tfidf(self.documents(overview))
@@ -180,8 +185,7 @@ class Study:
         if overview not in self._neighbors:
             docs = self.documents(overview)
             table = similarity.similar_items(self.weights(overview), docs, NEIGHBOUR_DEPTH)
-            session.checkpoint_root(self.spark)
-            self._neighbors[overview] = table.checkpoint()
+            self._neighbors[overview] = self.cut(table)
         return self._neighbors[overview]
 
     def similar(self, overview: bool = False, n: int = 10) -> DataFrame:
