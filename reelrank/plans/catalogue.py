@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank import session
+from pyspark.sql import types as T
+
+from reelrank import schemas, session
 from reelrank.functions.ranking import rank_key, top_n
 from reelrank.operators import analytics, popularity
 from reelrank.plans.study import Study
@@ -200,9 +202,62 @@ def top_items_after_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def describe(study: Study, out_dir: str) -> DataFrame:
+    """The whole descriptive analysis of one data folder, saved under ``out_dir``.
+
+    Cleans once (the cleaned items and ratings are written first and every
+    result is computed from the saved copies), writes every chart's data as its
+    own table and returns the retention funnel.
+    """
+    spark = study.spark
+    files.write_if_absent(study.clean_items, f"{out_dir}/clean_items")
+    files.write_if_absent(study.clean_ratings, f"{out_dir}/clean_ratings")
+    items = files.read_saved(spark, f"{out_dir}/clean_items", study.clean_items.schema)
+    ratings = files.read_saved(spark, f"{out_dir}/clean_ratings", study.clean_ratings.schema)
+    per_user = analytics.ratings_per_user(ratings)
+    results = {
+        "genre_distribution": analytics.genre_distribution(items),
+        "genre_correlation": analytics.genre_correlation(items),
+        "items_per_year": analytics.items_per_year(study.parsed_catalogue),
+        "rating_distribution": analytics.rating_distribution(items, ratings),
+        "top_perfect_titles": analytics.top_perfect_titles(items, ratings),
+        "user_activity_stats": analytics.user_activity_stats(per_user),
+        "activity_histogram": analytics.activity_histogram(per_user, 20),
+        "activity_histogram_zoomed": analytics.activity_histogram(per_user, 20, upper=200),
+        "daily_ratings": analytics.daily_ratings(items, ratings, study.first_year, study.last_year),
+    }
+    for name, df in results.items():
+        files.write_if_absent(df, f"{out_dir}/{name}")
+    stages = funnel_stages(study)
+    stages[5] = ("items", 6, "keep_rated_items", items)
+    stages[8] = ("ratings", 3, "keep_active_users", ratings)
+    funnel = analytics.retention_funnel(stages).select(
+        "entity",
+        "stage_no",
+        "stage",
+        "n_rows",
+        F.when(F.col("entity") == "ratings", F.col("n_users")).cast("bigint").alias("n_users"),
+        "share",
+    )
+    files.write_if_absent(funnel, f"{out_dir}/retention_funnel")
+    return files.read_saved(spark, f"{out_dir}/retention_funnel", funnel.schema)
+
+
+def descriptive_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
+    return describe(Study(spark, folder), session.run_folder(spark, "descriptive_analysis"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
+PROFILE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS n_rows, "
+    f"count(\"{field.name}\") AS n_non_null, count(DISTINCT \"{field.name}\") AS n_distinct FROM {table}"
+    for table in RAW_TABLES
+    for field in schemas.RAW[table].fields
+    if not isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+)
+
 CLEANING_STEPS_SQL = r"""
 WITH dedup AS (
     SELECT DISTINCT item_id, title_year, genre_text FROM movie_catalogue
@@ -375,3 +430,5 @@ SELECT CAST(row_number() OVER (ORDER BY round(score, 9) DESC, item_id) AS INTEGE
 FROM scores s
 QUALIFY rank <= 10
 """
+
+DESCRIPTIVE_ANALYSIS_JOB_SQL = RETENTION_FUNNEL_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank import session
+from reelrank import schemas, session
 from reelrank.operators import analytics, enrichment, fuzzy, similarity, text
 from reelrank.plans.recommenders import SPLIT_STEPS_SQL
 from reelrank.plans.study import Study
@@ -108,6 +108,20 @@ def external_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return overlap_with_external(s.similar(True, 10), s.titles, external)
 
 
+def compare_with_external(study: Study, keyed_path: str, out_dir: str) -> DataFrame:
+    """Overlap of our neighbour lists with the external lists read from their raw keyed document.
+
+    The document is read with its declared schema, flattened and saved under
+    ``out_dir`` (unless already there); returns ``overlap_with_external`` rows.
+    """
+    spark = study.spark
+    keyed = files.read_json_keyed(spark, keyed_path, schemas.EXTERNAL_LIST_VALUE, key="seed_key")
+    flat = enrichment.flatten_external_lists(keyed)
+    files.write_if_absent(flat, f"{out_dir}/external_lists_flat")
+    saved = files.read_saved(spark, f"{out_dir}/external_lists_flat", flat.schema)
+    return overlap_with_external(study.similar(True, 10), study.titles, saved)
+
+
 def build_neighbours(study: Study, out_dir: str) -> DataFrame:
     """Documents, weights and neighbour tables of both document variants, saved under ``out_dir``.
 
