@@ -88,8 +88,7 @@ def recommend_collaborative(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fitted(s: Study) -> factors.FactorModel:
     model = factors.fit_factors(s.train)
-    session.checkpoint_root(s.spark)
-    return factors.FactorModel(model.global_mean, model.users.checkpoint(), model.items.checkpoint())
+    return factors.FactorModel(model.global_mean, s.cut(model.users, "factor_users"), s.cut(model.items, "factor_items"))
 
 
 def fit_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,9 +178,7 @@ def user_recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_recommenders(study: Study, out_dir: str, k: int = 5) -> DataFrame:
     """Fit every recommender on one split, save the comparison and case-study histories under ``out_dir``."""
     model = _fitted(study)
-    cf = factors.recommend_unseen(model, study.train, k)
-    session.checkpoint_root(study.spark)
-    cf = cf.checkpoint()
+    cf = study.cut(factors.recommend_unseen(model, study.train, k), "fitted_collaborative")
     lists = {
         "popular": study.popular(k),
         "collaborative": cf,

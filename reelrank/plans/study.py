@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.operators import analytics, cleaning, content, enrichment, evaluation, factors, popularity, similarity, text
+from reelrank.sources import files
 from reelrank.tables import RawTables
 
 NEIGHBOUR_DEPTH = 20
@@ -53,11 +54,19 @@ class Study:
         self._neighbors: dict[bool, DataFrame] = {}
         self._documents: dict[bool, DataFrame] = {}
         self._cf: dict[int, DataFrame] = {}
+        self._work: str | None = None
 
-    def cut(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy."""
-        session.checkpoint_root(self.spark)
-        return df.checkpoint()
+    def cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once as a Parquet table in the shared work folder and continue from it.
+
+        Unlike an RDD checkpoint, which runs the plan a second time to save it,
+        the table is computed once; later reads prune columns and push filters.
+        """
+        if self._work is None:
+            self._work = session.run_folder(self.spark, "study")
+        path = f"{self._work}/{name}"
+        files.write_table(df, path)
+        return files.read_saved(self.spark, path, df.schema)
 
     # catalogue stages, in their fixed order
     @cached_property
@@ -87,11 +96,11 @@ class Study:
 
     @cached_property
     def clean_ratings(self) -> DataFrame:
-        return self.cut(cleaning.keep_active_users(self.known_ratings, self.min_user_ratings))
+        return self.cut(cleaning.keep_active_users(self.known_ratings, self.min_user_ratings), "clean_ratings")
 
     @cached_property
     def clean_items(self) -> DataFrame:
-        return self.cut(cleaning.keep_rated_items(self.year_catalogue, self.clean_ratings))
+        return self.cut(cleaning.keep_rated_items(self.year_catalogue, self.clean_ratings), "clean_items")
 
     @cached_property
     def ratings_per_user(self) -> DataFrame:
@@ -123,7 +132,7 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return self.cut(enrichment.build_item_features(self.clean_items, self.id_map, self.metadata))
+        return self.cut(enrichment.build_item_features(self.clean_items, self.id_map, self.metadata), "features")
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -136,7 +145,7 @@ class Study:
     # hold-out split
     @cached_property
     def split(self) -> DataFrame:
-        return self.cut(evaluation.holdout_split(self.interactions, self.test_share, self.seed))
+        return self.cut(evaluation.holdout_split(self.interactions, self.test_share, self.seed), "split")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -168,13 +177,13 @@ class Study:
 
     def collaborative(self, k: int = 5) -> DataFrame:
         if k not in self._cf:
-            self._cf[k] = self.cut(factors.recommend_unseen(self.stand_in, self.train, k))
+            self._cf[k] = self.cut(factors.recommend_unseen(self.stand_in, self.train, k), f"collaborative_{k}")
         return self._cf[k]
 
     # content features
     def documents(self, overview: bool = False) -> DataFrame:
         if overview not in self._documents:
-            self._documents[overview] = self.cut(text.item_documents(self.features, overview))
+            self._documents[overview] = self.cut(text.item_documents(self.features, overview), f"documents_{int(overview)}")
         return self._documents[overview]
 
     def weights(self, overview: bool = False) -> DataFrame:
@@ -184,8 +193,8 @@ class Study:
         """The first ``NEIGHBOUR_DEPTH`` neighbours of every item, checkpointed."""
         if overview not in self._neighbors:
             docs = self.documents(overview)
-            table = similarity.similar_items(self.weights(overview), docs, NEIGHBOUR_DEPTH)
-            self._neighbors[overview] = self.cut(table)
+            table = similarity.similar_items(self.weights(overview), docs, NEIGHBOUR_DEPTH, n_items=docs.count())
+            self._neighbors[overview] = self.cut(table, f"neighbors_{int(overview)}")
         return self._neighbors[overview]
 
     def similar(self, overview: bool = False, n: int = 10) -> DataFrame:
