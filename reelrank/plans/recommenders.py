@@ -148,6 +148,33 @@ def compare_recommenders(spark: SparkSession, folder: str) -> DataFrame:
     return compare(s, {k: s.recommenders(k) for k in (5, 10)})
 
 
+def coverage(study: Study, ks: tuple[int, ...] = (5, 10)) -> DataFrame:
+    """Share of training items each recommender puts in at least one user's top k.
+
+    A recommender with high precision but low coverage keeps proposing the same
+    few items; this sits next to ``compare_recommenders`` to show that trade-off.
+    """
+    n_items = study.train.agg(F.count_distinct("item_id").alias("n_train_items"))
+    out = None
+    for k in ks:
+        for model, recs in study.recommenders(k).items():
+            part = recs.filter(F.col("rank") <= k).agg(F.count_distinct("item_id").alias("n_recommended_items")).select(
+                F.lit(model).alias("model"), F.lit(k).cast("int").alias("k"), "n_recommended_items"
+            )
+            out = part if out is None else out.unionByName(part)
+    return out.crossJoin(n_items).select(
+        "model",
+        "k",
+        F.col("n_recommended_items").cast("bigint"),
+        F.col("n_train_items").cast("bigint"),
+        F.when(F.col("n_train_items") > 0, F.col("n_recommended_items") / F.col("n_train_items")).cast("double").alias("coverage"),
+    )
+
+
+def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage(Study(spark, folder))
+
+
 def report(study: Study, k: int = 5) -> DataFrame:
     """History (top 5) and three recommenders' top k, with titles, for every training user."""
     users = study.train_users
