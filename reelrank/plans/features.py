@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas, session
 from reelrank.operators import analytics, enrichment, fuzzy, similarity, text
-from reelrank.plans.recommenders import SPLIT_STEPS_SQL
+from reelrank.plans.recommenders import COLLABORATIVE_STEPS_SQL, SPLIT_STEPS_SQL
 from reelrank.plans.study import Study
 from reelrank.sources import files
 
@@ -59,6 +59,14 @@ def recommend_content_liked(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).content_liked(5)
 
 
+def recommend_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    return Study(spark, folder).mixed(5)
+
+
+def recommend_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    return Study(spark, folder).cascade(5)
+
+
 def _title_candidates(study: Study) -> DataFrame:
     return study.features.select("item_id", "title").distinct()
 
@@ -154,7 +162,7 @@ def item_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
-DOCUMENT_STEPS_SQL = SPLIT_STEPS_SQL + r"""
+DOCUMENT_STEPS_SQL = SPLIT_STEPS_SQL + COLLABORATIVE_STEPS_SQL + r"""
 , doc_rows AS (
     SELECT item_id,
         lower(concat_ws(' ', coalesce(array_to_string(genres, ' '), ''), coalesce(array_to_string(production_companies, ' '), ''),
@@ -249,19 +257,23 @@ FROM ours o LEFT JOIN cut c ON c.seed_id = o.seed_id AND c.title = o.title
 GROUP BY o.seed_id
 """
 
-RECOMMEND_CONTENT_SQL = DOCUMENT_STEPS_SQL + """
+CONTENT_STEPS_SQL = """
 , seen AS (SELECT DISTINCT user_id, item_id FROM train)
-, pairs AS (
+, content_pairs AS (
     SELECT t.user_id, n.neighbor_id AS item_id, n.similarity, t.rating
     FROM train t JOIN neighbors n ON n.item_id = t.item_id AND n.rank <= 5
     WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = t.user_id AND s.item_id = n.neighbor_id))
-, scored AS (
-    SELECT user_id, item_id, sum(similarity * rating) / (sum(similarity) + 0.2) AS score FROM pairs GROUP BY 1, 2)
-SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM scored)
-WHERE rank <= 5
+, content_scored AS (
+    SELECT user_id, item_id, sum(similarity * rating) / (sum(similarity) + 0.2) AS score FROM content_pairs GROUP BY 1, 2)
+, content AS (
+    SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+        FROM content_scored)
+    WHERE rank <= 5)
 """
 
+RECOMMEND_CONTENT_SQL = DOCUMENT_STEPS_SQL + CONTENT_STEPS_SQL + "SELECT user_id, rank, item_id, score FROM content"
+
 RECOMMEND_CONTENT_WITH_OVERVIEW_SQL = RECOMMEND_CONTENT_SQL.replace(
     "JOIN neighbors n ON n.item_id = t.item_id", "JOIN neighbors_ov n ON n.item_id = t.item_id"
 )
@@ -278,3 +290,27 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM scored)
 WHERE rank <= 5
 """
+
+RECOMMEND_MIXED_SQL = DOCUMENT_STEPS_SQL + CONTENT_STEPS_SQL + """
+, both_lists AS (
+    SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.item_id, b.item_id) AS item_id,
+        (a.item_id IS NOT NULL AND b.item_id IS NOT NULL) AS in_both
+    FROM collaborative a FULL OUTER JOIN content b ON a.user_id = b.user_id AND a.item_id = b.item_id)
+, mixed_scored AS (
+    SELECT l.user_id, l.item_id, l.in_both, coalesce(n.similarity, 0.0) AS score
+    FROM both_lists l LEFT JOIN neighbors n ON n.item_id = l.item_id AND n.rank = 1)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score, in_both FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY in_both DESC, round(score, 9) DESC, item_id) AS rank
+    FROM mixed_scored)
+WHERE rank <= 5
+"""
+
+RECOMMEND_CASCADE_SQL = DOCUMENT_STEPS_SQL + """
+, reached AS (
+    SELECT c.user_id, n.neighbor_id AS item_id, arg_min(n.similarity, c.rank) AS score
+    FROM collaborative c JOIN neighbors n ON n.item_id = c.item_id AND n.rank <= 5
+    GROUP BY 1, 2)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM reached)
+WHERE rank <= 5
+"""

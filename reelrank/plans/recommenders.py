@@ -117,14 +117,6 @@ def factor_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def recommend_mixed(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).mixed(5)
-
-
-def recommend_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).cascade(5)
-
-
 def user_history(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
     return analytics.user_history(s.interactions, s.titles, 10)
@@ -337,7 +329,7 @@ SELECT k, (SELECT count(*) FROM users) AS n_users,
 FROM ks
 """
 
-RECOMMEND_COLLABORATIVE_SQL = SPLIT_STEPS_SQL + """
+COLLABORATIVE_STEPS_SQL = """
 , cand AS (
     SELECT u.id AS user_id, i.id AS item_id,
         least(10.0, greatest(1.0, 5.5 + (u.id % 9 - 4) / 4.0 + (i.id % 9 - 4) / 4.0
@@ -346,12 +338,16 @@ RECOMMEND_COLLABORATIVE_SQL = SPLIT_STEPS_SQL + """
             + ((u.id * 5) % 17 - 8) / 8.0 * ((i.id * 5) % 17 - 8) / 8.0
             + ((u.id * 6) % 17 - 8) / 8.0 * ((i.id * 6) % 17 - 8) / 8.0)) AS score
     FROM stand_in_users u CROSS JOIN stand_in_items i
-    WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = u.id AND t.item_id = i.id))
-SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM cand)
-WHERE rank <= 5
+    WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = u.id AND t.item_id = i.id)
+), collaborative AS (
+    SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM cand)
+    WHERE rank <= 5
+)
 """
 
+RECOMMEND_COLLABORATIVE_SQL = SPLIT_STEPS_SQL + COLLABORATIVE_STEPS_SQL + "SELECT user_id, rank, item_id, score FROM collaborative"
+
 USER_HISTORY_SQL = SPLIT_STEPS_SQL + """
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, rating, title FROM (
     SELECT x.user_id, x.item_id, x.rating, coalesce(t.title, 'ID ' || x.item_id) AS title,
