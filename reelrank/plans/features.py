@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas, session
 from reelrank.operators import analytics, enrichment, fuzzy, similarity, text
+from reelrank.plans import recommenders
 from reelrank.plans.recommenders import COLLABORATIVE_STEPS_SQL, SPLIT_STEPS_SQL
 from reelrank.plans.study import Study
 from reelrank.sources import files
@@ -67,6 +68,10 @@ def recommend_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).cascade(5)
 
 
+def user_recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return recommenders.report(Study(spark, folder))
+
+
 def _title_candidates(study: Study) -> DataFrame:
     return study.features.select("item_id", "title").distinct()
 
@@ -278,19 +283,23 @@ RECOMMEND_CONTENT_WITH_OVERVIEW_SQL = RECOMMEND_CONTENT_SQL.replace(
     "JOIN neighbors n ON n.item_id = t.item_id", "JOIN neighbors_ov n ON n.item_id = t.item_id"
 )
 
-RECOMMEND_CONTENT_LIKED_SQL = DOCUMENT_STEPS_SQL + """
-, seen AS (SELECT DISTINCT user_id, item_id FROM train)
-, pairs AS (
+LIKED_STEPS_SQL = """
+, liked_seen AS (SELECT DISTINCT user_id, item_id FROM train)
+, liked_pairs AS (
     SELECT t.user_id, n.neighbor_id AS item_id, n.similarity
     FROM train t JOIN neighbors n ON n.item_id = t.item_id AND n.rank <= 10
     WHERE t.rating > 7
-        AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = t.user_id AND s.item_id = n.neighbor_id))
-, scored AS (SELECT user_id, item_id, avg(similarity) AS score FROM pairs GROUP BY 1, 2)
-SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM scored)
-WHERE rank <= 5
+        AND NOT EXISTS (SELECT 1 FROM liked_seen s WHERE s.user_id = t.user_id AND s.item_id = n.neighbor_id))
+, liked_scored AS (SELECT user_id, item_id, avg(similarity) AS score FROM liked_pairs GROUP BY 1, 2)
+, content_liked AS (
+    SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+        FROM liked_scored)
+    WHERE rank <= 5)
 """
 
+RECOMMEND_CONTENT_LIKED_SQL = DOCUMENT_STEPS_SQL + LIKED_STEPS_SQL + "SELECT user_id, rank, item_id, score FROM content_liked"
+
 RECOMMEND_MIXED_SQL = DOCUMENT_STEPS_SQL + CONTENT_STEPS_SQL + """
 , both_lists AS (
     SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.item_id, b.item_id) AS item_id,
@@ -314,3 +323,22 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank FROM reached)
 WHERE rank <= 5
 """
+
+USER_RECOMMENDATION_REPORT_SQL = DOCUMENT_STEPS_SQL + CONTENT_STEPS_SQL + LIKED_STEPS_SQL + """
+, train_users AS (SELECT DISTINCT user_id FROM train)
+, history AS (
+    SELECT user_id, rank, item_id, title FROM (
+        SELECT x.user_id, x.item_id, coalesce(t.title, 'ID ' || x.item_id) AS title,
+            row_number() OVER (PARTITION BY x.user_id ORDER BY x.rating DESC, x.item_id) AS rank
+        FROM interactions x LEFT JOIN titles t ON t.item_id = x.item_id)
+    WHERE rank <= 5)
+, sections AS (
+    SELECT user_id, 'history' AS section, rank, item_id, title FROM history
+    UNION ALL SELECT user_id, 'popular', rank, item_id, NULL FROM popular
+    UNION ALL SELECT user_id, 'content', rank, item_id, NULL FROM content
+    UNION ALL SELECT user_id, 'content_liked', rank, item_id, NULL FROM content_liked)
+SELECT s.user_id, s.section, CAST(s.rank AS INTEGER) AS rank, s.item_id,
+    coalesce(s.title, t.title, 'Unknown ID (' || s.item_id || ')') AS title
+FROM sections s LEFT JOIN titles t ON t.item_id = s.item_id AND s.section <> 'history'
+WHERE s.user_id IN (SELECT user_id FROM train_users)
+"""

@@ -190,10 +190,6 @@ def report(study: Study, k: int = 5) -> DataFrame:
     return out.select("user_id", "section", F.col("rank").cast("int"), "item_id", "title")
 
 
-def user_recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return report(Study(spark, folder))
-
-
 def evaluate_recommenders(study: Study, out_dir: str, k: int = 5) -> DataFrame:
     """Fit every recommender on one split, save the comparison and case-study histories under ``out_dir``."""
     model = _fitted(study)
