@@ -140,7 +140,7 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id
     slots = _slots(minimum_slack_plan(counts, capacity))
 
     # Ranks within a length: ranks within small buckets of it, after the buckets before. No length is sorted whole.
-    spread = max(1, sum(counts.values()) // 100_000)
+    spread = max(1, sum(counts.values()) // 20_000)
     bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("id", "piece"), F.lit(spread)))
     sizes = bucketed.groupBy("length", "bucket").count()
     before = sizes.withColumn("skipped", F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")).drop("count")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import language_id, packing, pii, quality, token_counts, toxicity, warc
+from reelrank.llm import decontamination, jaccard, language_id, language_model, packing, pii, quality, token_counts, toxicity, warc
 from reelrank.llm.storage import folder_table
 from reelrank.session import run_folder
 
@@ -72,3 +72,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.detect(documents, pii.fit(documents))
     counts = [f"n_{x}" for x in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2("sure_spans", 256).alias("base_sha256"), "spans")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in each document, by windows of 13 words."""
+    found = decontamination.contamination(folder_table(spark, folder, "documents"), folder_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return jaccard.near_duplicates(folder_table(spark, folder, "documents"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a bigram model of nine tenths of them."""
+    scored = language_model.score_texts(folder_table(spark, folder, "documents"), fold(10) != 0)
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.session import run_folder
 
@@ -18,3 +20,24 @@ def saved(table: DataFrame, job: str) -> DataFrame:
 def folder_table(spark, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one Parquet file or folder per table."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+FILTER_BITS = 22
+
+
+def bit_filter(table: DataFrame, column: str) -> np.ndarray:
+    """One bit per value of the upper ``FILTER_BITS`` bits of a column of 64-bit hashes: a filter of fixed size.
+
+    Rows that pass may still be missing from the table, so an exact join follows.
+    """
+    place = F.shiftrightunsigned(column, 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{column}`, {64 - FILTER_BITS}) & 31 as int))")
+    bits = np.zeros(1 << FILTER_BITS, bool)
+    for row in table.groupBy(F.shiftright(place, 5).alias("group")).agg(F.bit_or(bit).alias("bits")).collect():  # at most 2**17 rows
+        bits[32 * row["group"] : 32 * row["group"] + 32] = [row["bits"] >> k & 1 for k in range(32)]
+    return bits
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which unsigned 64-bit hashes pass the filter."""
+    return bits[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
