@@ -136,11 +136,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     postings = texts.select("text").mapInArrow(post, "token long, node long")
     met = postings.withColumn("centre", F.min("node").over(alike)).withColumn("last", F.max("node").over(alike))
     shared = saved(met.where("centre < last").drop("last"), "shared-shingles")
-    first = described.groupBy("node").agg(F.min("at").alias("at"))
+    first = described.groupBy("node").agg(F.min("at").alias("at"), F.min("n").alias("n"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes that are similar, compared shingle by shingle."""
-        named = saved(pairs.join(first.select(F.col("node").alias("a"), F.col("at").alias("at_a")), "a").join(first.select(F.col("node").alias("b"), F.col("at").alias("at_b")), "b"), "pairs")
+        """The pairs (a, b) of nodes that are similar, compared shingle by shingle.
+
+        ``times`` counts the rare shingles that both have. Any others that they share
+        lie behind the rare ones of one of them, so the rest of its set bounds them.
+        """
+        named = pairs
+        for side in "ab":
+            named = named.join(first.select(F.col("node").alias(side), F.col("at").alias(f"at_{side}"), F.col("n").alias(f"n_{side}")), side)
+        rest = F.greatest(F.ceil(F.col("n_a") * 0.75), F.ceil(F.col("n_b") * 0.75)) - 1
+        named = saved(named.where(7 * (F.col("times") + rest) >= 3 * (F.col("n_a") + F.col("n_b"))), "pairs")
         wanted = bit_filter(named.select(F.col("at_a").alias("at")).union(named.select("at_b")), "at")
 
         def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,29 +171,31 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         return saved(named.join(side("a"), ["at_a", "a"]).join(side("b"), ["at_b", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"), "links")
 
     # Large groups of near copies first shrink to one part each: every node is compared with the centre it meets most often.
-    often = shared.where("node != centre").groupBy("node", "centre").count()
-    spokes = linked(often.groupBy("node").agg(F.max(F.struct("count", "centre")).alias("most")).select(F.col("node").alias("a"), F.col("most.centre").alias("b")))
+    often = shared.where("node != centre").distinct().groupBy("node", "centre").count()
+    most = often.groupBy("node").agg(F.max(F.struct("count", "centre")).alias("most"))
+    spokes = linked(most.select(F.col("node").alias("a"), F.col("most.centre").alias("b"), F.col("most.count").alias("times")))
     parts = components(spokes)
 
     # Then the R-tree finds all pairs that share a rare shingle and lie in different parts.
     placed = shared.select("token", "node").join(parts, "node", "left").select("token", "node", F.coalesce("root", "node").alias("part"))
-    mixed = saved(placed.withColumn("low", F.min("part").over(alike)).withColumn("high", F.max("part").over(alike)).where("low < high").select("token", "node", "part"), "mixed-shingles")
+    mixed = saved(placed.withColumn("low", F.min("part").over(alike)).withColumn("high", F.max("part").over(alike)).where("low < high").select("token", "node", "part").distinct(), "mixed-shingles")
+    # Shingles on which the same documents meet are searched once and count as often as they are.
+    company = mixed.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count("*").alias("size"), F.min("node").alias("low"))
+    once = company.groupBy("all", "size", "low").agg(F.min("token").alias("token"), F.count("*").alias("times")).select("token", "times")
     vectors = described.groupBy("node").agg(F.min(F.struct("n", "counts")).alias("v")).select("node", "v.*")
-    points = mixed.distinct().join(vectors, "node")
+    points = mixed.join(once, "token").join(vectors, "node")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[bytes] = set()  # the same documents often meet on many shingles
         for group in by_token(batches):
-            nodes = group.column("node").to_numpy()
-            name = hashlib.blake2b(nodes.tobytes(), digest_size=16).digest()
-            if name in done:
-                continue
-            done.add(name)
+            nodes, sizes = group.column("node").to_numpy(), group.column("n").to_numpy()
             counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
-            found = nodes[close_pairs(counts, group.column("n").to_numpy(), group.column("part").to_numpy())]
-            yield pa.record_batch({"a": pa.array(found.max(axis=1, initial=-(2**63))), "b": pa.array(found.min(axis=1, initial=2**63 - 1))})
+            found = close_pairs(counts, sizes, group.column("part").to_numpy())
+            if len(found):
+                found = np.where((nodes[found[:, 0]] > nodes[found[:, 1]])[:, None], found, found[:, ::-1])
+                a, b = found.T
+                yield pa.record_batch({"a": pa.array(nodes[a]), "b": pa.array(nodes[b]), "times": pa.array(np.full(len(a), group.column("times")[0].as_py()))})
 
-    candidates = points.repartition("token").sortWithinPartitions("token", "node").mapInArrow(search, "a long, b long").distinct()
+    candidates = points.repartition("token").sortWithinPartitions("token").mapInArrow(search, "a long, b long, times long").groupBy("a", "b").agg(F.sum("times").alias("times"))
     links = spokes.union(linked(candidates))
 
     named = described.groupBy("node").agg(F.min("id").alias("id")).join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
