@@ -21,7 +21,8 @@ from reelrank.llm.storage import bit_filter, passes, saved
 from reelrank.llm.words import SPACED, chunks, hash_words, runs, shingles
 
 WIDTH = 5
-GROUPS = 64
+GROUPS = 256
+CENTRES = 8
 SKETCH_BITS = 18
 LEAF = 16
 
@@ -134,8 +135,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     alike = Window.partitionBy("token")
     postings = texts.select("text").mapInArrow(post, "token long, node long")
-    met = postings.withColumn("centre", F.min("node").over(alike)).withColumn("last", F.max("node").over(alike))
-    shared = saved(met.where("centre < last").drop("last"), "shared-shingles")
+    met = postings.withColumn("low", F.min("node").over(alike)).withColumn("high", F.max("node").over(alike))
+    meetings = saved(met.where("low < high").select("token", "node").distinct(), "meetings")
+    # Shingles on which the same documents meet are looked at once and count as often as they are.
+    company = meetings.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count("*").alias("size"), F.min("node").alias("low"))
+    once = company.groupBy("all", "size", "low").agg(F.min("token").alias("token"), F.count("*").alias("times")).select("token", "times")
+    shared = saved(meetings.join(once, "token"), "shared-shingles")
     first = described.groupBy("node").agg(F.min("at").alias("at"), F.min("n").alias("n"))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -170,20 +175,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
         return saved(named.join(side("a"), ["at_a", "a"]).join(side("b"), ["at_b", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"), "links")
 
-    # Large groups of near copies first shrink to one part each: every node is compared with the centre it meets most often.
-    often = shared.where("node != centre").distinct().groupBy("node", "centre").count()
-    most = often.groupBy("node").agg(F.max(F.struct("count", "centre")).alias("most"))
-    spokes = linked(most.select(F.col("node").alias("a"), F.col("most.centre").alias("b"), F.col("most.count").alias("times")))
+    # Large groups of near copies first grow together: every node is compared with the few centres it meets most often.
+    # Names are hashes, so the lowest names of a meeting are the same chance choice in all meetings of a group.
+    centres = shared.withColumn("rank", F.row_number().over(alike.orderBy("node"))).where(F.col("rank") <= CENTRES).select("token", F.col("node").alias("b"))
+    often = shared.join(centres, "token").where("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.sum("times").alias("times"))
+    ranked = often.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("times"), "b")))
+    spokes = linked(ranked.where(F.col("rank") <= CENTRES).drop("rank"))
     parts = components(spokes)
 
     # Then the R-tree finds all pairs that share a rare shingle and lie in different parts.
-    placed = shared.select("token", "node").join(parts, "node", "left").select("token", "node", F.coalesce("root", "node").alias("part"))
-    mixed = saved(placed.withColumn("low", F.min("part").over(alike)).withColumn("high", F.max("part").over(alike)).where("low < high").select("token", "node", "part").distinct(), "mixed-shingles")
-    # Shingles on which the same documents meet are searched once and count as often as they are.
-    company = mixed.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count("*").alias("size"), F.min("node").alias("low"))
-    once = company.groupBy("all", "size", "low").agg(F.min("token").alias("token"), F.count("*").alias("times")).select("token", "times")
+    placed = shared.join(parts, "node", "left").select("token", "times", "node", F.coalesce("root", "node").alias("part"))
+    mixed = placed.withColumn("low", F.min("part").over(alike)).withColumn("high", F.max("part").over(alike)).where("low < high").select("token", "times", "node", "part")
     vectors = described.groupBy("node").agg(F.min(F.struct("n", "counts")).alias("v")).select("node", "v.*")
-    points = mixed.join(once, "token").join(vectors, "node")
+    points = mixed.join(vectors, "node")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_token(batches):
