@@ -111,11 +111,11 @@ def genre_indicators(items: DataFrame) -> DataFrame:
     """Full item x genre grid with a 0/1 ``has_genre`` flag, in long form.
 
     The output is the grid itself, so its size is items times genres. The genre
-    side is the distinct genre vocabulary and is broadcast.
+    side is the distinct genre vocabulary.
     """
     pairs = item_genre_pairs(items).withColumn("has_genre", F.lit(1))
     genres = pairs.select("genre").distinct()
-    grid = items.select("item_id").distinct().join(F.broadcast(genres), how="cross")
+    grid = items.select("item_id").distinct().join(genres, how="cross")
     return (
         grid.join(pairs, ["item_id", "genre"], "left")
         .select("item_id", "genre", F.coalesce("has_genre", F.lit(0)).cast("int").alias("has_genre"))
@@ -140,7 +140,7 @@ def genre_correlation(items: DataFrame) -> DataFrame:
     )
     ga = per_genre.select(F.col("genre").alias("genre_a"), F.col("n").alias("n_a"))
     gb = per_genre.select(F.col("genre").alias("genre_b"), F.col("n").alias("n_b"))
-    grid = F.broadcast(ga).join(F.broadcast(gb), how="cross").join(F.broadcast(n_items), how="cross")
+    grid = ga.join(gb, how="cross").join(F.broadcast(n_items), how="cross")
     full = grid.join(co, ["genre_a", "genre_b"], "left").fillna(0.0, subset=["n_ab"])
     num = F.col("N") * F.col("n_ab") - F.col("n_a") * F.col("n_b")
     den = F.col("n_a") * (F.col("N") - F.col("n_a")) * F.col("n_b") * (F.col("N") - F.col("n_b"))
@@ -175,7 +175,7 @@ def rating_distribution(items: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("_n") * F.col("_mult")).cast("bigint").alias("n"))
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
-    return counts.select("rating", "n", share.cast("double").alias("share"))
+    return counts.select("rating", "n", share.cast("double").alias("share")).orderBy("rating")
 
 
 def top_perfect_titles(items: DataFrame, ratings: DataFrame, rating: int = 10, n: int = 10) -> DataFrame:

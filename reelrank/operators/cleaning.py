@@ -22,7 +22,7 @@ FIRST_YEAR = 2014
 LAST_YEAR = 2017
 
 # any text (greedy), white space, then "(digits)": the last bracketed number
-TITLE_YEAR_PATTERN = r"(?s)^(.*)\s+\(([0-9]+)\)"
+TITLE_YEAR_PATTERN = r"(?sU)^(.*)\s+\(([0-9]+)\)"
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -80,9 +80,12 @@ def filter_years(items: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEA
 
 
 def ratings_of_known_items(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep rating rows whose item occurs among ``items``, each row once."""
-    keys = items.select("item_id").distinct()
-    return ratings.join(keys, "item_id", "left_semi").select(*ratings.columns)
+    """Keep rating rows whose item occurs among ``items``, each row once.
+
+    The items are joined as they are: without an aggregation between shuffle and
+    join, adaptive execution can split the ratings of a very popular item.
+    """
+    return ratings.join(items.select("item_id"), "item_id", "left_semi").select(*ratings.columns)
 
 
 def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
@@ -99,39 +102,3 @@ def keep_rated_items(items: DataFrame, ratings: DataFrame) -> DataFrame:
     """Keep item rows whose item has at least one surviving rating."""
     keys = ratings.select("item_id").distinct()
     return items.join(keys, "item_id", "left_semi").select(*items.columns)
-
-
-def filtered_catalogue(
-    catalogue: DataFrame, min_genre_count: int = MIN_GENRE_COUNT, first: int = FIRST_YEAR, last: int = LAST_YEAR
-) -> DataFrame:
-    """Catalogue stages up to the year filter: dedup, split, rare genres, titles, years."""
-    items = split_genres(dedup_rows(catalogue), keep_text=True)
-    items = drop_rare_genres(items, min_genre_count)
-    items = parse_title_year(items)
-    items = filter_years(items, first, last)
-    return items.select("item_id", "title", "release_year", "genres")
-
-
-def clean_ratings(
-    ratings: DataFrame,
-    catalogue: DataFrame,
-    min_genre_count: int = MIN_GENRE_COUNT,
-    min_user_ratings: int = MIN_USER_RATINGS,
-    first: int = FIRST_YEAR,
-    last: int = LAST_YEAR,
-) -> DataFrame:
-    """Rating rows of items that survive the catalogue filters, from active users only."""
-    items = filtered_catalogue(catalogue, min_genre_count, first, last)
-    return keep_active_users(ratings_of_known_items(ratings, items), min_user_ratings)
-
-
-def clean_items(
-    catalogue: DataFrame,
-    cleaned_ratings: DataFrame,
-    min_genre_count: int = MIN_GENRE_COUNT,
-    first: int = FIRST_YEAR,
-    last: int = LAST_YEAR,
-) -> DataFrame:
-    """Catalogue rows that survive every filter and keep at least one cleaned rating."""
-    items = filtered_catalogue(catalogue, min_genre_count, first, last)
-    return keep_rated_items(items, cleaned_ratings)

@@ -31,7 +31,7 @@ def build_id_map(attributes: DataFrame, items: DataFrame) -> DataFrame:
     mapped = (
         attributes.filter(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != ""))
         .select(F.col("id").alias("meta_id"), digits.alias("digits"))
-        .filter(F.col("digits").rlike("^[0-9]+$"))
+        .filter(F.col("digits").rlike(r"^[0-9]+\z"))
         .select("meta_id", F.col("digits").try_cast("bigint").alias("item_id"))
         .filter(F.col("item_id").isNotNull())
         .distinct()

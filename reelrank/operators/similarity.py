@@ -177,56 +177,3 @@ def similar_items(
         candidates, ["item_id"], n, [rank_key("similarity").desc(), F.col("neighbor_id").asc()]
     )
     return ranked.select("item_id", F.col("rank").cast("int"), "neighbor_id", "similarity")
-
-
-POSTING_LIMIT = 40
-
-
-def approx_similar_items(
-    weights: DataFrame,
-    items: DataFrame,
-    n: int = DEFAULT_NEIGHBOURS,
-    posting_limit: int = POSTING_LIMIT,
-) -> DataFrame:
-    """Approximate ``n`` nearest items: candidates from pruned posting lists, scored exactly.
-
-    Each term keeps only the ``posting_limit`` items that weigh it most (a
-    per-term top n, limited before its shuffle), so candidate pairs cost at most
-    ``posting_limit`` squared per term instead of the squared document frequency.
-    Every candidate pair is then scored exactly over all shared terms with a
-    key-wise product of the two items' term maps, so each reported similarity is
-    the true cosine; only neighbours that share no pruned posting can be missed.
-    Padding with zero-similarity items follows ``similar_items``.
-    """
-    pruned = top_n_per_group(weights, ["term"], posting_limit, [F.col("weight").desc(), F.col("item_id").asc()])
-    a = pruned.select("term", F.col("item_id").alias("i"))
-    b = pruned.select("term", F.col("item_id").alias("j"))
-    pairs = a.join(b, "term").filter(F.col("i") != F.col("j")).select("i", "j").distinct()
-    vectors = weights.groupBy("item_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("v"))
-    vi = vectors.select(F.col("item_id").alias("i"), F.col("v").alias("vi"))
-    vj = vectors.select(F.col("item_id").alias("j"), F.col("v").alias("vj"))
-    products = F.map_values(
-        F.map_zip_with("vi", "vj", lambda _, x, y: F.coalesce(x, F.lit(0.0)) * F.coalesce(y, F.lit(0.0)))
-    )
-    scored = (
-        pairs.join(vi, "i")
-        .join(vj, "j")
-        .select(
-            F.col("i").alias("item_id"),
-            F.col("j").alias("neighbor_id"),
-            F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("similarity"),
-        )
-        .filter(rank_key("similarity") > 0)
-    )
-    local = top_n_per_group(scored, ["item_id"], n, [rank_key("similarity").desc(), F.col("neighbor_id").asc()]).drop("rank")
-    pad = items.select("item_id").distinct().crossJoin(
-        F.broadcast(smallest_ids(items, n + 1).select(F.col("item_id").alias("neighbor_id")))
-    ).select("item_id", "neighbor_id", F.lit(0.0).alias("similarity"))
-    candidates = (
-        local.unionByName(pad)
-        .filter(F.col("item_id") != F.col("neighbor_id"))
-        .groupBy("item_id", "neighbor_id")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    ranked = top_n_per_group(candidates, ["item_id"], n, [rank_key("similarity").desc(), F.col("neighbor_id").asc()])
-    return ranked.select("item_id", F.col("rank").cast("int"), "neighbor_id", "similarity")

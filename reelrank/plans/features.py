@@ -41,13 +41,6 @@ def similar_items_with_overview(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).similar(True, 10)
 
 
-def approx_similar_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten nearest films per film from pruned posting lists, every reported similarity exact."""
-    s = Study(spark, folder)
-    docs = s.documents(False)
-    return similarity.approx_similar_items(s.weights(False), docs, 10)
-
-
 def recommend_content(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).content(5)
 
