@@ -316,6 +316,23 @@ def daily_ratings(items: DataFrame, ratings: DataFrame, first: int = 2014, last:
     )
 
 
+def rating_drift(items: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Number and mean of ratings per release year and UTC calendar month, once per matching item row.
+
+    Ratings are summed per item and month first, so a popular item joins as few rows.
+    """
+    month = F.trunc(epoch_date("ts"), "month").alias("rating_month")
+    per_item = ratings.filter(F.col("rating").isNotNull()).groupBy("item_id", month).agg(
+        F.count("rating").alias("_n"), F.sum("rating").alias("_total")
+    )
+    n = F.sum(F.col("_n") * F.col("_mult"))
+    return (
+        per_item.join(_item_multiplicity(items, "release_year"), "item_id")
+        .groupBy("release_year", "rating_month")
+        .agg(n.cast("bigint").alias("n_ratings"), (F.sum(F.col("_total") * F.col("_mult")).cast("double") / n).alias("mean_rating"))
+    )
+
+
 def titles_by_item(features: DataFrame) -> DataFrame:
     """One title per item id of a feature table (the smallest, if several)."""
     return features.groupBy("item_id").agg(F.min("title").alias("title"))

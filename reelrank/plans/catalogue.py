@@ -175,6 +175,11 @@ def daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return analytics.rating_drift(s.clean_items, s.clean_ratings).withColumn("release_year", F.col("release_year").cast("int"))
+
+
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row, non-NULL and distinct counts of every scalar column of the six raw tables."""
     raw = Study(spark, folder).raw
@@ -421,6 +426,14 @@ WHERE i.release_year BETWEEN 2014 AND 2017
 GROUP BY 1, 2
 """
 
+RATING_DRIFT_SQL = CLEANING_STEPS_SQL + """
+SELECT i.release_year, CAST(date_trunc('month', make_timestamp(r.ts * 1000000)) AS DATE) AS rating_month,
+    count(*) AS n_ratings, avg(r.rating) AS mean_rating
+FROM clean_ratings r JOIN clean_items i ON i.item_id = r.item_id
+WHERE r.rating IS NOT NULL
+GROUP BY 1, 2
+"""
+
 TOP_ITEMS_AFTER_CLEANING_SQL = CLEANING_STEPS_SQL + """
 , scores AS (
     SELECT item_id, CAST(sum(rating) AS DOUBLE) / (count(rating) + 20) AS score, count(rating) AS n_ratings
