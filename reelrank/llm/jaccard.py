@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,18 @@ def groups_of(shingled: np.ndarray) -> np.ndarray:
     return np.bincount((shingled % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """A count vector in as few bytes as its largest count and an entropy code allow."""
+    return zstandard.ZstdCompressor(level=1).compress(counts.astype(np.min_scalar_type(int(counts.max()))).tobytes())
+
+
+def unpacked(vectors: list[bytes]) -> np.ndarray:
+    """Packed count vectors as rows of a matrix."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    whole = [unpack(x) for x in vectors]
+    return np.stack([np.frombuffer(x, f"u{len(x) // GROUPS}") for x in whole]).astype(np.int32)
+
+
 def close_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray) -> np.ndarray:
     """Pairs of points of different parts whose summed coordinate minima allow the similarity.
 
@@ -114,7 +127,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             sets = shingle_sets(batch.column("text"))
             yield pa.record_batch({
                 "id": batch.column("id"), "at": batch.column("at"), "node": pa.array([node_of(x) for x in sets], pa.int64()),
-                "n": pa.array([len(x) for x in sets], pa.int64()), "counts": pa.array([groups_of(x).tobytes() for x in sets], pa.binary()),
+                "n": pa.array([len(x) for x in sets], pa.int64()), "counts": pa.array([packed(groups_of(x)) for x in sets], pa.binary()),
             })
 
     kind = texts.schema["id"].dataType.simpleString()
@@ -142,6 +155,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     once = company.groupBy("all", "size", "low").agg(F.min("token").alias("token"), F.count("*").alias("times")).select("token", "times")
     shared = saved(meetings.join(once, "token"), "shared-shingles")
     first = described.groupBy("node").agg(F.min("at").alias("at"), F.min("n").alias("n"))
+    vectors = described.groupBy("node").agg(F.min(F.struct("n", "counts")).alias("v")).select("node", "v.*")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes that are similar, compared shingle by shingle.
@@ -176,23 +190,34 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         return saved(named.join(side("a"), ["at_a", "a"]).join(side("b"), ["at_b", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"), "links")
 
     # Large groups of near copies first grow together: every node is compared with the few centres it meets most often.
-    # Names are hashes, so the lowest names of a meeting are the same chance choice in all meetings of a group.
-    centres = shared.withColumn("rank", F.row_number().over(alike.orderBy("node"))).where(F.col("rank") <= CENTRES).select("token", F.col("node").alias("b"))
-    often = shared.join(centres, "token").where("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.sum("times").alias("times"))
-    ranked = often.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("times"), "b")))
-    spokes = linked(ranked.where(F.col("rank") <= CENTRES).drop("rank"))
+    # A copy with many changes has rare shingles of its own, so the text that the others come from shares the most of them.
+    sharing = shared.groupBy("node").agg(F.sum("times").alias("sharing"))
+    central = alike.orderBy(F.desc("sharing"), "node")
+    centres = shared.join(sharing, "node").withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= CENTRES).select("token", F.col("node").alias("b"))
+    often = shared.join(centres, "token").where("node != b").groupBy(F.col("node").alias("a"), "b").agg(F.sum("times").alias("times"))
+    ranked = often.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("times"), "b"))).where(F.col("rank") <= CENTRES).drop("rank")
+    for side in "ab":
+        ranked = ranked.join(vectors.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("counts").alias(f"counts_{side}")), side)
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (batch.column(f"n_{x}").to_numpy() for x in "ab")
+                overlap = np.minimum(*(unpacked(batch.column(f"counts_{x}").to_pylist()) for x in "ab")).sum(axis=1)
+                yield batch.select(["a", "b", "times"]).filter(pa.array(similar(overlap, a, b)))
+
+    spokes = linked(ranked.select("a", "b", "times", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(bound, "a long, b long, times long"))
     parts = components(spokes)
 
     # Then the R-tree finds all pairs that share a rare shingle and lie in different parts.
     placed = shared.join(parts, "node", "left").select("token", "times", "node", F.coalesce("root", "node").alias("part"))
     mixed = placed.withColumn("low", F.min("part").over(alike)).withColumn("high", F.max("part").over(alike)).where("low < high").select("token", "times", "node", "part")
-    vectors = described.groupBy("node").agg(F.min(F.struct("n", "counts")).alias("v")).select("node", "v.*")
     points = mixed.join(vectors, "node")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_token(batches):
             nodes, sizes = group.column("node").to_numpy(), group.column("n").to_numpy()
-            counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+            counts = unpacked(group.column("counts").to_pylist())
             found = close_pairs(counts, sizes, group.column("part").to_numpy())
             if len(found):
                 found = np.where((nodes[found[:, 0]] > nodes[found[:, 1]])[:, None], found, found[:, ::-1])
