@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import RANK_DECIMALS, rank_key, top_n_per_group
@@ -85,6 +85,19 @@ def predict(model: FactorModel, pairs: DataFrame, lo: float = RATING_MIN, hi: fl
     return joined.withColumn("estimate", est.cast("double")).drop("_bu", "_pu", "_bi", "_qi")
 
 
+def index_ids(ids: DataFrame, buckets: int = 4096) -> DataFrame:
+    """``(id, index)``: consecutive numbers from 0 for the distinct values of ``id``.
+
+    Ids are numbered within hash buckets, and each bucket starts where the ones
+    before it end, so only the ``buckets`` totals meet in one task.
+    """
+    placed = ids.select("id").distinct().withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy("id")) - 1
+    return placed.withColumn("number", number).join(starts, "bucket").select("id", (F.col("start") + F.col("number")).alias("index"))
+
+
 def fit_factors(
     train: DataFrame,
     rank: int = N_FACTORS,
@@ -98,7 +111,7 @@ def fit_factors(
 
     Biases are damped residual means; ALS (seeded, not non-negative) fits the
     residual with ``rank`` factors. ``rank=0`` gives a biases-only model. ALS
-    needs 32-bit ids; wider ids raise.
+    needs 32-bit ids; wider ones are numbered for the fit and returned as given.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -121,13 +134,16 @@ def fit_factors(
             item_b.select(F.col("item_id").alias("id"), F.col("bi").alias("bias"), empty.alias("factors")),
         )
     limits = ratings.agg(F.max("user_id"), F.max("item_id"), F.min("user_id"), F.min("item_id")).first()
-    if any(v is not None and not (0 <= v < 2**31) for v in limits):
-        raise ValueError("ALS needs user and item ids in the 32-bit range; index them first")
+    wide = any(v is not None and not (0 <= v < 2**31) for v in limits)
     resid = with_bi.join(user_b, "user_id").select(
-        F.col("user_id").cast("int").alias("u"),
-        F.col("item_id").cast("int").alias("i"),
-        (F.col("rating") - mu - F.col("bi") - F.col("bu")).alias("r"),
+        F.col("user_id").alias("u"), F.col("item_id").alias("i"), (F.col("rating") - mu - F.col("bi") - F.col("bu")).alias("r")
     )
+    if wide:
+        user_index, item_index = (index_ids(ratings.select(F.col(c).alias("id"))) for c in ("user_id", "item_id"))
+        resid = resid.join(user_index.select(F.col("id").alias("u"), F.col("index").alias("ui")), "u")
+        resid = resid.join(item_index.select(F.col("id").alias("i"), F.col("index").alias("ii")), "i")
+        resid = resid.select(F.col("ui").alias("u"), F.col("ii").alias("i"), "r")
+    resid = resid.select(F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"), "r")
     if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     als = ALS(
@@ -146,6 +162,9 @@ def fit_factors(
     fitted = als.fit(resid)
     uf = fitted.userFactors.select(F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<double>").alias("factors"))
     itf = fitted.itemFactors.select(F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<double>").alias("factors"))
+    if wide:
+        uf = uf.withColumnRenamed("id", "index").join(user_index, "index").select("id", "factors")
+        itf = itf.withColumnRenamed("id", "index").join(item_index, "index").select("id", "factors")
     users = user_b.select(F.col("user_id").alias("id"), F.col("bu").cast("double").alias("bias")).join(uf, "id", "left")
     items = item_b.select(F.col("item_id").alias("id"), F.col("bi").cast("double").alias("bias")).join(itf, "id", "left")
     zeros = F.array_repeat(F.lit(0.0), rank)
@@ -198,16 +217,19 @@ def recommend_unseen(
     lo: float = RATING_MIN,
     hi: float = RATING_MAX,
     min_estimate: float | None = None,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` training items each training user has not rated, by clipped estimate.
 
-    Candidates are the distinct items of ``train``; users are its distinct users.
+    Candidates are the distinct items of ``train``; users are its distinct users,
+    or those of them that ``users`` (``user_id``) lists; only these are scored.
     Ranking is by estimate rounded to 9 decimals, then item id. ``min_estimate``
     drops candidates whose estimate is not above it.
     """
-    users = train.select("user_id").distinct()
     items = train.select("item_id").distinct()
-    counts = train.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
+    rated = train if users is None else train.join(users.select("user_id"), "user_id", "left_semi")
+    users = rated.select("user_id").distinct()
+    counts = users.count(), items.count()
     n_ub = max(1, math.ceil((counts[0] or 0) / block_size))
     n_ib = max(1, math.ceil((counts[1] or 0) / block_size))
 
@@ -228,7 +250,7 @@ def recommend_unseen(
             F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),
         )
     )
-    left_seen = train.select("user_id", "item_id").distinct().select(
+    left_seen = rated.select("user_id", "item_id").distinct().select(
         F.lit("s").alias("kind"),
         "user_id",
         "item_id",

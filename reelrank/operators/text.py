@@ -17,6 +17,8 @@ broadcast when adaptive execution measures it small, else as a shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +50,22 @@ def document_terms(docs: DataFrame) -> DataFrame:
     return docs.select("item_id", F.explode(F.regexp_extract_all("document", F.lit(TERM_PATTERN), 0)).alias("term"))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``(item_id, term, tf)``: occurrences of each term in each document."""
-    return document_terms(docs).groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+def term_counts(docs: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
+    """``(item_id, term, tf)``: occurrences of each term in each document, ``stop_words`` left out."""
+    terms = document_terms(docs)
+    if stop_words:
+        terms = terms.filter(~F.col("term").isin(*stop_words))
+    return terms.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def vocabulary(docs: DataFrame) -> DataFrame:
+def vocabulary(docs: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
     """``(term, df)``: each distinct term and the number of documents containing it."""
-    return term_counts(docs).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return term_counts(docs, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def tfidf(docs: DataFrame) -> DataFrame:
+def tfidf(docs: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
     """``(item_id, term, weight)``: L2-normalised smoothed TF-IDF of each document term."""
-    tf = term_counts(docs)
+    tf = term_counts(docs, stop_words)
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = docs.agg(F.count(F.lit(1)).cast("double").alias("n_docs"))
     idf = df.crossJoin(F.broadcast(n_docs)).select(

@@ -8,9 +8,9 @@ nothing is computed until the caller acts on the result.
 
 Tables that many later steps read (cleaned ratings and items, item features,
 documents, the hold-out split, neighbour tables and collaborative lists) are
-cut from their lineage with a reliable ``checkpoint`` into the shared
-checkpoint folder: each is computed once per query, and a lost executor costs
-a re-read of the saved copy rather than a recomputation of the chain.
+written once per query as Parquet into the shared work folder, so a lost
+executor costs a re-read of the saved copy rather than a recomputation of the
+chain.
 """
 
 from __future__ import annotations
@@ -190,7 +190,7 @@ class Study:
         return text.tfidf(self.documents(overview))
 
     def neighbors(self, overview: bool = False) -> DataFrame:
-        """The first ``NEIGHBOUR_DEPTH`` neighbours of every item, checkpointed."""
+        """The first ``NEIGHBOUR_DEPTH`` neighbours of every item, saved."""
         if overview not in self._neighbors:
             docs = self.documents(overview)
             table = similarity.similar_items(self.weights(overview), docs, NEIGHBOUR_DEPTH, n_items=docs.count())

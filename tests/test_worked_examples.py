@@ -160,3 +160,30 @@ def test_split_laws(spark):
         assert p.count("test") == min(n - 1, (2 * n + 5) // 10)
         if "test" in p:
             assert "train" in p
+
+
+def test_stop_words_leave_vocabulary_and_weights(spark):
+    docs = _docs(spark)
+    terms = {r["term"]: r["df"] for r in text.vocabulary(docs, ["drama", "nolan"]).collect()}
+    assert terms == {"space": 2, "war": 2, "music": 1, "comedy": 1}
+    weights = text.tfidf(docs, ["drama", "nolan"]).filter("item_id in (3, 4)").collect()
+    assert {(r["item_id"], r["term"]): round(r["weight"], 6) for r in weights} == {(3, "music"): 1.0, (4, "war"): 1.0}
+
+
+def test_chosen_users_get_the_same_lists(spark):
+    train = _train(spark)
+    model = factors.stand_in_model(train)
+    everyone = factors.recommend_unseen(model, train, 2).collect()
+    chosen = factors.recommend_unseen(model, train, 2, users=spark.createDataFrame([(2,), (99,)], "user_id long")).collect()
+    assert sorted(chosen) == sorted(r for r in everyone if r["user_id"] == 2) and chosen
+
+
+def test_wide_ids_are_fitted_and_returned(spark):
+    wide = 2**40
+    train = _train(spark).selectExpr(f"user_id + {wide} as user_id", f"item_id - {wide} as item_id", "rating")
+    model = factors.fit_factors(train, rank=2, max_iter=2)
+    users, items = model.users.collect(), model.items.collect()
+    assert {r["id"] - wide for r in users} == {1, 2, 3} and {r["id"] + wide for r in items} == {1, 2, 3, 4}
+    assert all(any(r["factors"]) for r in users + items)
+    index = factors.index_ids(train.selectExpr("item_id as id"), buckets=2).collect()
+    assert sorted(r["index"] for r in index) == [0, 1, 2, 3]
