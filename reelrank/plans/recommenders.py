@@ -2,7 +2,7 @@
 
 Every recommender answers for all training users at once. The lists that
 several queries share (the split, the collaborative lists, the neighbour
-tables) are checkpointed by ``Study`` so each is computed once per query.
+tables) are saved by ``Study`` so each is computed once per query.
 """
 
 from __future__ import annotations
