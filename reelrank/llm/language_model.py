@@ -26,7 +26,21 @@ from reelrank.llm.words import SPACED, chunks, hash_words
 END = np.uint64(0x5851F42D4C957F2D)
 BLOCK_BYTES = 1 << 22
 SHARD_BYTES = 1 << 23
-PARTS = ("words", "word_counts", "contexts", "sizes", "successors", "pair_counts")
+#: What a block asks a shard, and the bytes kept of each number: of hashes in pairs the upper ones.
+PARTS = {"words": 8, "word_counts": 4, "contexts": SUCCESSOR_BITS // 8, "sizes": 4, "successors": SUCCESSOR_BITS // 8, "pair_counts": 4}
+
+
+def planes(numbers: np.ndarray, kept: int) -> bytes:
+    """The upper ``kept`` bytes of numbers, all lowest bytes first, then the next ones: alike bytes lie together and compress."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize)[:, -kept:].T.tobytes()
+
+
+def joined(parts: pa.ChunkedArray, kept: int) -> tuple[np.ndarray, list[int]]:
+    """The numbers of all ``planes`` in a column, one after another, and how many each has."""
+    read = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kept, -1) for x in parts]
+    numbers = np.zeros((sum(x.shape[1] for x in read), 8), np.uint8)
+    numbers[:, :kept] = np.concatenate(read, axis=1).T
+    return numbers.view(np.uint64).ravel(), [x.shape[1] for x in read]
 
 
 def _pairs(tokens: np.ndarray, rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,25 +106,20 @@ def score_texts(documents: DataFrame, training: Column, smoothing: float = 2.0,
             for shard in np.flatnonzero(np.diff(word_edges) + np.diff(pair_edges)):
                 w, p = by_word[word_edges[shard] : word_edges[shard + 1]], by_pair[pair_edges[shard] : pair_edges[shard + 1]]
                 names, sizes = np.unique(contexts[p], return_counts=True)
-                upper = np.ascontiguousarray(words[successors[p]].view(np.uint8).reshape(-1, 8)[:, 8 - SUCCESSOR_BITS // 8 :])
-                out.append((int(shard), row["block"], *(x.tobytes() for x in (words[w], word_counts[w].astype(np.uint32), words[names], sizes.astype(np.uint32), upper, pair_counts[p].astype(np.uint32)))))
+                asked = words[w], word_counts[w].astype(np.uint32), words[names], sizes.astype(np.uint32), words[successors[p]], pair_counts[p].astype(np.uint32)
+                out.append((int(shard), row["block"], *map(planes, asked, PARTS.values())))
             yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*out), [pa.int64(), pa.int64(), *[pa.binary()] * 6])], names=["shard", "block", *PARTS])
 
     def answer(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
-        asked = read("words", np.uint64)
-        words, each = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(each, np.concatenate(read("word_counts", np.uint32)), len(words)).astype(np.int64)
-        contexts = np.repeat(np.concatenate(read("contexts", np.uint64)), np.concatenate(read("sizes", np.uint32)))
-        upper = [x.reshape(-1, SUCCESSOR_BITS // 8) for x in read("successors", np.uint8)]
-        successors = np.zeros((len(contexts), 8), np.uint8)
-        successors[:, : SUCCESSOR_BITS // 8] = np.concatenate(upper)
-        successors = successors.view(np.uint64).ravel()
-        codes = NgramTrie.build(contexts, successors, np.concatenate(read("pair_counts", np.uint32))).mapped().find(contexts, successors)
-        split = lambda values, parts: [x.tobytes() for x in np.split(values, np.cumsum([len(x) for x in parts])[:-1])]
+        read = {name: joined(table.column(name), kept) for name, kept in PARTS.items()}
+        words, each = np.unique(read["words"][0], return_inverse=True)
+        totals = np.bincount(each, read["word_counts"][0], len(words)).astype(np.int64)
+        contexts, successors = np.repeat(read["contexts"][0], read["sizes"][0].astype(np.int64)), read["successors"][0]
+        codes = NgramTrie.build(contexts, successors, read["pair_counts"][0].astype(np.int64)).mapped().find(contexts, successors)
+        split = lambda values, sizes: [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
         first = np.arange(table.num_rows) == 0
         return pa.table({
-            "block": table.column("block"), "shard": table.column("shard"), "totals": pa.array(split(totals[each], asked), pa.binary()), "codes": pa.array(split(codes, upper), pa.binary()),
+            "block": table.column("block"), "shard": table.column("shard"), "totals": pa.array(split(totals[each], read["words"][1]), pa.binary()), "codes": pa.array(split(codes, read["successors"][1]), pa.binary()),
             "known": pa.array(np.where(first, (totals > 0).sum(), 0)), "taught": pa.array(np.where(first, totals.sum(), 0)),
         })
 

@@ -80,6 +80,8 @@ def test_language_model_counts_every_token(documents, empty):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(taught[w] > 0 for w in own), taught.total())
         assert r["base_score"] == pytest.approx(base) and r["score"] <= 0
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
+    few = {r["doc_id"]: r for r in language_model.score_texts(documents.where("doc_id in (5, 7)"), F.col("doc_id") == 7).collect()}  # most shards get no pair or no word
+    assert (few[5]["n_known"], few[7]["n_known"], few[7]["train_tokens"]) == (1, 3, 3)
 
 
 def test_near_duplicates_match_all_pairs(spark, empty):
