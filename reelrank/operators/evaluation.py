@@ -11,6 +11,7 @@ by row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ SEED = 42
 TEST_SHARE = 0.2
 RELEVANT_ABOVE = 5
 KEY_BUCKET_HEX_DIGITS = 3
+RATING_SCALE = tuple(range(11))
 
 
 def split_key(seed: int = SEED) -> F.Column:
@@ -116,22 +118,22 @@ def rmse(predictions: DataFrame, estimate: str = "estimate") -> DataFrame:
     )
 
 
-def fcp(predictions: DataFrame, estimate: str = "estimate") -> DataFrame:
+def fcp(predictions: DataFrame, estimate: str = "estimate", scale: tuple[int, ...] = RATING_SCALE) -> DataFrame:
     """Fraction of concordant pairs within users, averaged over users and pooled.
 
     Ratings take few distinct values, so pairs are never materialised: rows are
     first counted per ``(user, rating, estimate)``, and for each such group the
     number of a user's rows with a lower rating and a lower (or not higher)
-    estimate comes from running sums over the user's estimate order.
+    estimate comes from running sums over the user's estimate order. A rating
+    that is not on ``scale`` is an error.
     """
-    g = predictions.groupBy("user_id", "rating", F.col(estimate).alias("est")).agg(F.count(F.lit(1)).alias("c"))
-    ratings = [r[0] for r in g.select("rating").distinct().orderBy("rating").collect()]
-    if not ratings:
-        return predictions.sparkSession.createDataFrame([(None, None)], "fcp double, fcp_pooled double")
+    outside = F.raise_error(F.concat(F.lit("rating outside the scale: "), F.col("rating").cast("string")))
+    rating = F.when(F.col("rating").isin(*scale) | F.col("rating").isNull(), F.col("rating")).otherwise(outside)
+    g = predictions.groupBy("user_id", rating.alias("rating"), F.col(estimate).alias("est")).agg(F.count(F.lit(1)).alias("c"))
     by_est = Window.partitionBy("user_id").orderBy("est").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     peers = Window.partitionBy("user_id", "est")
     cols = []
-    for r in ratings:
+    for r in scale:
         at_or_below = F.sum(F.when(F.col("rating") == r, F.col("c")).otherwise(0)).over(by_est)
         tied = F.sum(F.when(F.col("rating") == r, F.col("c")).otherwise(0)).over(peers)
         cols.append((r, at_or_below - tied, at_or_below))
@@ -157,11 +159,25 @@ def fcp(predictions: DataFrame, estimate: str = "estimate") -> DataFrame:
 
 
 def compare_models(recs_by_model: Mapping[tuple[str, int], DataFrame], relevant: DataFrame) -> DataFrame:
-    """Precision per ``(model, k)``; each list must already be built with its k."""
-    out = None
-    for (model, k), recs in recs_by_model.items():
-        p = precision_at_k(user_precision(recs, relevant, k), k).select(
-            F.lit(model).alias("model"), "k", "n_users", "precision"
-        )
-        out = p if out is None else out.unionByName(p)
-    return out
+    """Precision per ``(model, k)``; each list must already be built with its k.
+
+    All lists are stacked and meet the relevant items in one join. Users with
+    nothing relevant don't count; the others do, with or without recommendations.
+    """
+    rel = relevant.select("user_id", "item_id").distinct()
+    users = rel.select("user_id").distinct()
+    lists = [
+        recs.filter(F.col("rank") <= k).select(F.lit(model).alias("model"), F.lit(k).alias("k"), "user_id", "item_id")
+        for (model, k), recs in recs_by_model.items()
+    ]
+    returned = reduce(DataFrame.unionByName, lists).join(users, "user_id", "left_semi")
+    per_user = (
+        returned.join(rel.withColumn("_hit", F.lit(1)), ["user_id", "item_id"], "left")
+        .groupBy("model", "k", "user_id")
+        .agg((F.count("_hit") / F.least("k", F.count(F.lit(1)))).alias("precision"))
+    )
+    totals = per_user.groupBy("model", "k").agg(F.sum("precision").alias("total"))
+    names = relevant.sparkSession.createDataFrame(list(recs_by_model), "model string, k int")
+    n_users = users.agg(F.count(F.lit(1)).alias("n_users"))
+    precision = F.when(F.col("n_users") > 0, F.coalesce("total", F.lit(0.0)) / F.col("n_users")).otherwise(0.0)
+    return names.join(totals, ["model", "k"], "left").crossJoin(n_users).select("model", "k", "n_users", precision.alias("precision"))

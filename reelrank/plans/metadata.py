@@ -36,7 +36,7 @@ def _saved(df: DataFrame, target: str) -> DataFrame:
 
 def build_id_map(spark: SparkSession, folder: str) -> DataFrame:
     """The id map, saved to the shared work folder unless already there."""
-    return _saved(Study(spark, folder).id_map, f"{session.run_folder(spark, 'id_map')}/id_map")
+    return _saved(Study(spark, folder).mapped_ids, f"{session.run_folder(spark, 'id_map')}/id_map")
 
 
 def project_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def find_by_title(spark: SparkSession, folder: str) -> DataFrame:
 def merge_metadata(study: Study, out_dir: str) -> DataFrame:
     """Run the merge into ``out_dir``; each table is written only if absent. Returns the re-keyed rows."""
     spark = study.spark
-    id_map = _saved(study.id_map, f"{out_dir}/id_map")
+    id_map = _saved(study.mapped_ids, f"{out_dir}/id_map")
     attributes = enrichment.project_attributes(study.first_attributes, id_map)
     credits = enrichment.extract_credits(study.raw.in_file_order("movie_credits"), id_map)
     merged = _saved(enrichment.join_metadata(attributes, credits), f"{out_dir}/metadata")

@@ -104,7 +104,7 @@ def factor_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out RMSE and concordance of the fitted model, next to always predicting the training mean."""
     s = Study(spark, folder)
     model = _fitted(s)
-    predicted = factors.predict(model, s.test)
+    predicted = s.cut(factors.predict(model, s.test).select("user_id", "rating", "estimate"), "predicted")
     mean = s.train.agg(F.avg(F.col("rating").cast("double")).alias("_mu"))
     baseline = s.test.crossJoin(F.broadcast(mean)).agg(
         F.sqrt(F.avg(F.pow(F.col("_mu") - F.col("rating"), 2))).alias("baseline_rmse")

@@ -51,7 +51,7 @@ class Study:
         self.last_year = last_year
         self.test_share = test_share
         self.seed = seed
-        self._neighbors: dict[bool, DataFrame] = {}
+        self._neighbors: dict[tuple[bool, int], DataFrame] = {}
         self._documents: dict[bool, DataFrame] = {}
         self._cf: dict[int, DataFrame] = {}
         self._work: str | None = None
@@ -109,6 +109,11 @@ class Study:
     # metadata
     @cached_property
     def id_map(self) -> DataFrame:
+        """Saved, so that joins with it read both sides as they are and can split popular films."""
+        return self.cut(self.mapped_ids, "id_map")
+
+    @cached_property
+    def mapped_ids(self) -> DataFrame:
         return enrichment.build_id_map(self.raw.movie_attributes, self.clean_items)
 
     @cached_property
@@ -189,39 +194,42 @@ class Study:
     def weights(self, overview: bool = False) -> DataFrame:
         return text.tfidf(self.documents(overview))
 
-    def neighbors(self, overview: bool = False) -> DataFrame:
-        """The first ``NEIGHBOUR_DEPTH`` neighbours of every item, saved."""
-        if overview not in self._neighbors:
+    def neighbors(self, overview: bool = False, k: int = 10) -> DataFrame:
+        """The nearest items of every item, saved: enough for lists of ``k``, and ``NEIGHBOUR_DEPTH`` at least."""
+        depth = max(NEIGHBOUR_DEPTH, 2 * k)
+        if (overview, depth) not in self._neighbors:
             docs = self.documents(overview)
-            table = similarity.similar_items(self.weights(overview), docs, NEIGHBOUR_DEPTH, n_items=docs.count())
-            self._neighbors[overview] = self.cut(table, f"neighbors_{int(overview)}")
-        return self._neighbors[overview]
+            table = similarity.similar_items(self.weights(overview), docs, depth, n_items=docs.count())
+            self._neighbors[overview, depth] = self.cut(table, f"neighbors_{int(overview)}_{depth}")
+        return self._neighbors[overview, depth]
 
     def similar(self, overview: bool = False, n: int = 10) -> DataFrame:
-        return self.neighbors(overview).filter(F.col("rank") <= n)
+        return self.neighbors(overview, n).filter(F.col("rank") <= n)
 
     def content(self, k: int = 5, overview: bool = False) -> DataFrame:
-        return content.recommend_content(self.train, self.neighbors(overview), k)
+        return content.recommend_content(self.train, self.neighbors(overview, k), k)
 
     def content_liked(self, k: int = 5) -> DataFrame:
-        return content.recommend_content_liked(self.train, self.neighbors(False), k)
+        return content.recommend_content_liked(self.train, self.neighbors(False, k), k)
 
-    def mixed(self, k: int = 5, cf: DataFrame | None = None) -> DataFrame:
+    def mixed(self, k: int = 5, cf: DataFrame | None = None, by_content: DataFrame | None = None) -> DataFrame:
         cf = self.collaborative(k) if cf is None else cf
-        return content.recommend_mixed(cf, self.content(k), self.neighbors(False), k)
+        by_content = self.content(k) if by_content is None else by_content
+        return content.recommend_mixed(cf, by_content, self.neighbors(False, k), k)
 
     def cascade(self, k: int = 5, cf: DataFrame | None = None) -> DataFrame:
         cf = self.collaborative(k) if cf is None else cf
-        return content.recommend_cascade(cf, self.neighbors(False), k)
+        return content.recommend_cascade(cf, self.neighbors(False, k), k)
 
     def recommenders(self, k: int) -> dict[str, DataFrame]:
         """Every deterministic recommender's lists built with ``k`` (also as fan-out)."""
+        by_content = self.cut(self.content(k), f"content_{k}")
         return {
             "popular": self.popular(k),
             "collaborative": self.collaborative(k),
-            "content": self.content(k),
+            "content": by_content,
             "content_overview": self.content(k, overview=True),
             "content_liked": self.content_liked(k),
-            "mixed": self.mixed(k),
+            "mixed": self.mixed(k, by_content=by_content),
             "cascade": self.cascade(k),
         }
