@@ -2,8 +2,9 @@
 
 Documents that could be similar meet on their rarest shingles. An R-tree over
 count vectors (how many of a document's shingles fall into each hash group)
-bounds the overlap of whole boxes of documents by summed coordinate minima, and
-only the pairs that survive are compared shingle by shingle.
+bounds the overlap of whole boxes of documents by summed coordinate minima and
+by what is left of each set from the shared shingle on. Only the pairs that
+survive are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ GROUPS = 256
 CENTRES = 8
 SKETCH_BITS = 18
 LEAF = 16
+BLOCK = 1000
 
 
 def similar(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -33,6 +35,11 @@ def similar(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 7 * overlap >= 3 * (a + b)
 
 
+def behind(size):
+    """How many shingles of a set of this size follow its rare ones, of which similar sets share at least one."""
+    return (3 * size + 3) // 4 - 1
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct hashes of all runs of five words of each text; a shorter text is one run."""
     words = hash_words(texts, SPACED)
@@ -66,27 +73,39 @@ def unpacked(vectors: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(x, f"u{len(x) // GROUPS}") for x in whole]).astype(np.int32)
 
 
-def close_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    """Pairs of points of different parts whose summed coordinate minima allow the similarity.
+def close_pairs(points: np.ndarray, sizes: np.ndarray, left: np.ndarray, sharing: np.ndarray, parts: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Pairs of points of different parts that could be similar and have no rarer shingle in common.
 
-    Builds an R-tree bottom up over points in order of part and size, then
+    ``left`` counts a set's shingles from the one that all points share on, in
+    order of rarity, and ``sharing`` its rare shingles that any other set has too.
+    ``sides`` are 0, or 1 and 2 where only pairs across the two are looked for.
+
+    Builds an R-tree bottom up over points in order of side, part and size, then
     descends into pairs of boxes from the root. A pair of boxes goes when all its
-    points are of one part, or when the minima of the upper corners don't reach
-    the overlap that the smallest sizes need.
+    points are of one part, or when what is left, the rare shingles in company or
+    the minima of the upper corners don't reach the overlap that the smallest
+    sizes need.
     """
-    order = np.lexsort((sizes, parts))
-    levels = [(points[order], sizes[order], sizes[order], parts[order], parts[order])]
+    order = np.lexsort((sizes, parts, sides))
+    across = sides.max() > 0
+    columns = (points, sizes, sizes, left, sharing, parts, parts, sides, sides)
+    bounds = (np.maximum, np.minimum, np.maximum, np.maximum, np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
+    levels = [tuple(x[order] for x in columns)]
     while len(levels[-1][0]) > 1:
-        top, low, high, first, last = levels[-1]
-        at = np.arange(0, len(top), LEAF)
-        levels.append((np.maximum.reduceat(top, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.minimum.reduceat(first, at), np.maximum.reduceat(last, at)))
+        at = np.arange(0, len(levels[-1][0]), LEAF)
+        levels.append(tuple(bound.reduceat(x, at) for bound, x in zip(bounds, levels[-1])))
     a = b = np.zeros(1, np.int64)
     for depth in range(len(levels) - 1, -1, -1):
-        top, low, high, first, last = levels[depth]
+        top, low, high, rest, company, first, last, side, other = levels[depth]
         kept = []
         for some in np.array_split(np.arange(len(a)), len(a) // 100_000 + 1):
             x, y = a[some], b[some]
-            fits = (x <= y) & ~((first[x] == last[x]) & (first[y] == last[y]) & (first[x] == first[y])) & (4 * high[x] >= 3 * low[y]) & (4 * high[y] >= 3 * low[x])
+            fits = (x <= y) & ~((first[x] == last[x]) & (first[y] == last[y]) & (first[x] == first[y]))
+            if across:
+                fits &= np.minimum(side[x], side[y]) < np.maximum(other[x], other[y])
+            x, y = x[fits], y[fits]
+            common = np.minimum(company[x], company[y]) + behind(np.maximum(high[x], high[y]))
+            fits = similar(np.minimum(np.minimum(rest[x], rest[y]), common), low[x], low[y])
             x, y = x[fits], y[fits]
             near = similar(np.minimum(top[x], top[y]).sum(axis=1), low[x], low[y])
             kept.append((x[near], y[near]))
@@ -136,38 +155,34 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()  # equal sets of one task post once
         for batch in chunks(batches):
-            tokens, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            tokens, nodes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for shingled in shingle_sets(batch.column("text")):
                 if len(shingled) and (node := node_of(shingled)) not in known:
                     known.add(node)
                     rarity = common[(shingled >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-                    needed = len(shingled) - -(-3 * len(shingled) // 4) + 1  # similar sets share one of these
+                    needed = len(shingled) - behind(len(shingled))
                     tokens.append(shingled[np.argsort(rarity, kind="stable")[:needed]])
                     nodes.append(np.full(needed, node))
-            yield pa.record_batch({"token": pa.array(np.concatenate(tokens).view(np.int64)), "node": pa.array(np.concatenate(nodes))})
+                    places.append(np.arange(needed, dtype=np.int32))
+            yield pa.record_batch({"token": pa.array(np.concatenate(tokens).view(np.int64)), "node": pa.array(np.concatenate(nodes)), "place": pa.array(np.concatenate(places))})
 
     alike = Window.partitionBy("token")
-    postings = texts.select("text").mapInArrow(post, "token long, node long")
+    postings = texts.select("text").mapInArrow(post, "token long, node long, place int")
     met = postings.withColumn("low", F.min("node").over(alike)).withColumn("high", F.max("node").over(alike))
-    meetings = saved(met.where("low < high").select("token", "node").distinct(), "meetings")
-    # Shingles on which the same documents meet are looked at once and count as often as they are.
-    company = meetings.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count("*").alias("size"), F.min("node").alias("low"))
-    once = company.groupBy("all", "size", "low").agg(F.min("token").alias("token"), F.count("*").alias("times")).select("token", "times")
+    meetings = saved(met.where("low < high").select("token", "node", "place").distinct(), "meetings")
+    # Shingles on which the same documents meet are looked at once, at the rarest, and count as often as they are.
+    company = meetings.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count("*").alias("size"), F.min("node").alias("low"), F.min("place").alias("place"))
+    once = company.groupBy("all", "size", "low").agg(F.min_by("token", "place").alias("token"), F.count("*").alias("times")).select("token", "times", "size")
     shared = saved(meetings.join(once, "token"), "shared-shingles")
-    first = described.groupBy("node").agg(F.min("at").alias("at"), F.min("n").alias("n"))
+    first = described.groupBy("node").agg(F.min("at").alias("at"))
     vectors = described.groupBy("node").agg(F.min(F.struct("n", "counts")).alias("v")).select("node", "v.*")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes that are similar, compared shingle by shingle.
-
-        ``times`` counts the rare shingles that both have. Any others that they share
-        lie behind the rare ones of one of them, so the rest of its set bounds them.
-        """
+        """The pairs (a, b) of nodes that are similar, compared shingle by shingle."""
         named = pairs
         for side in "ab":
-            named = named.join(first.select(F.col("node").alias(side), F.col("at").alias(f"at_{side}"), F.col("n").alias(f"n_{side}")), side)
-        rest = F.greatest(F.ceil(F.col("n_a") * 0.75), F.ceil(F.col("n_b") * 0.75)) - 1
-        named = saved(named.where(7 * (F.col("times") + rest) >= 3 * (F.col("n_a") + F.col("n_b"))), "pairs")
+            named = named.join(first.select(F.col("node").alias(side), F.col("at").alias(f"at_{side}")), side)
+        named = saved(named, "pairs")
         wanted = bit_filter(named.select(F.col("at_a").alias("at")).union(named.select("at_b")), "at")
 
         def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,32 +214,34 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     for side in "ab":
         ranked = ranked.join(vectors.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("counts").alias(f"counts_{side}")), side)
 
+    # Any shingles that a pair shares besides ``times`` lie behind the rare ones of one of them, so the rest of its set bounds them.
+    rest = F.ceil(F.greatest("n_a", "n_b") * 0.75) - 1
+    ranked = ranked.where(7 * (F.col("times") + rest) >= 3 * (F.col("n_a") + F.col("n_b")))
+
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (batch.column(f"n_{x}").to_numpy() for x in "ab")
                 overlap = np.minimum(*(unpacked(batch.column(f"counts_{x}").to_pylist()) for x in "ab")).sum(axis=1)
-                yield batch.select(["a", "b", "times"]).filter(pa.array(similar(overlap, a, b)))
+                yield batch.select(["a", "b"]).filter(pa.array(similar(overlap, a, b)))
 
-    spokes = linked(ranked.select("a", "b", "times", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(bound, "a long, b long, times long"))
+    spokes = linked(ranked.select("a", "b", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(bound, "a long, b long"))
     parts = components(spokes)
 
     # Then the R-tree finds all pairs that share a rare shingle and lie in different parts.
-    placed = shared.join(parts, "node", "left").select("token", "times", "node", F.coalesce("root", "node").alias("part"))
-    mixed = placed.withColumn("low", F.min("part").over(alike)).withColumn("high", F.max("part").over(alike)).where("low < high").select("token", "times", "node", "part")
-    points = mixed.join(vectors, "node")
+    known = vectors.select("node", "n").join(sharing, "node").join(parts, "node", "left").select("node", "n", "sharing", F.coalesce("root", "node").alias("part"))
+    placed = saved(shared.join(known, "node").select("token", "size", "node", "part", "n", (F.col("n") - F.col("place")).alias("left"), "sharing"), "placed")
+    points = blocks(placed).join(vectors.select("node", "counts"), "node")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in by_token(batches):
-            nodes, sizes = group.column("node").to_numpy(), group.column("n").to_numpy()
-            counts = unpacked(group.column("counts").to_pylist())
-            found = close_pairs(counts, sizes, group.column("part").to_numpy())
-            if len(found):
-                found = np.where((nodes[found[:, 0]] > nodes[found[:, 1]])[:, None], found, found[:, ::-1])
-                a, b = found.T
-                yield pa.record_batch({"a": pa.array(nodes[a]), "b": pa.array(nodes[b]), "times": pa.array(np.full(len(a), group.column("times")[0].as_py()))})
-
-    candidates = points.repartition("token").sortWithinPartitions("token").mapInArrow(search, "a long, b long, times long").groupBy("a", "b").agg(F.sum("times").alias("times"))
+        for group in by_block(batches):
+            nodes, *traits = (group.column(x).to_numpy() for x in ("node", "n", "left", "sharing", "part", "side"))
+            found = close_pairs(unpacked(group.column("counts").to_pylist()), *traits)
+            for some in np.array_split(found, len(found) // 100_000 + 1):
+                a, b = nodes[some[:, 0]], nodes[some[:, 1]]
+                yield pa.record_batch({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
+
+    candidates = points.repartition("block").sortWithinPartitions("block").mapInArrow(search, "a long, b long").distinct()
     links = spokes.union(linked(candidates))
 
     named = described.groupBy("node").agg(F.min("id").alias("id")).join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -234,16 +251,47 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     return result.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def by_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole groups of equal ``token`` from sorted batches."""
+def blocks(placed: DataFrame) -> DataFrame:
+    """The rows of each meeting that could find a partner there, by ``block``: what one search takes at once.
+
+    A meeting of up to ``BLOCK`` rows is one block. Larger ones are dealt into cells
+    by size and part, and each pair of cells that could hold a similar pair is a
+    block of its own with two sides, so no task has to take a whole meeting.
+    """
+    fits = lambda left, a, b: 7 * F.col(left) >= 3 * (F.col(a) + F.col(b))
+    extent = (F.min("n").alias("low"), F.max("left").alias("most"))
+    meeting = placed.groupBy("token").agg(*extent, F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
+    able = placed.join(meeting, "token").where(fits("left", "n", "low") & fits("most", "n", "low")).drop("low", "most", "one", "other")
+    columns = ["node", "part", "n", "left", "sharing"]
+    small = able.where(F.col("size") <= BLOCK).select(F.xxhash64("token").alias("block"), F.lit(0).alias("side"), *columns)
+
+    # Sizes of similar sets differ by a third at most, so they are in the same band or in adjoining ones.
+    large = able.where(F.col("size") > BLOCK).withColumn("band", F.floor(F.log("n") / F.log(F.lit(4 / 3))))
+    held = large.groupBy("token", "band", "part").agg(F.count("*").alias("rows")).withColumn("owner", F.when(F.col("rows") > BLOCK, F.col("part")).otherwise(0))
+    rows = held.groupBy("token", "band", "owner").agg(F.sum("rows").alias("rows"))
+    owned = held.select("token", "band", "part", "owner").join(rows, ["token", "band", "owner"])
+    cell = F.xxhash64("token", "band", "owner", F.pmod(F.xxhash64("node"), F.ceil(F.col("rows") / BLOCK)))
+    dealt = large.join(owned, ["token", "band", "part"]).withColumn("cell", cell)
+    cells = dealt.groupBy("token", "band", "owner", "cell").agg(*extent)
+    a, b = (cells.select("token", *(F.col(x).alias(f"{x}_{side}") for x in ("band", "owner", "cell", "low", "most"))) for side in "ab")
+    near = (F.abs(F.col("band_a") - F.col("band_b")) <= 1) & ((F.col("owner_a") != F.col("owner_b")) | (F.col("owner_a") == 0))
+    pairs = a.join(b, "token").where((F.col("cell_a") <= F.col("cell_b")) & near & fits("most_a", "low_a", "low_b") & fits("most_b", "low_a", "low_b"))
+    block = F.xxhash64("cell_a", "cell_b").alias("block")
+    sides = pairs.select(block, F.when(F.col("cell_a") < F.col("cell_b"), 1).otherwise(0).alias("side"), F.col("cell_a").alias("cell"), F.col("low_b").alias("low"), F.col("most_b").alias("most"))
+    sides = sides.union(pairs.where("cell_a < cell_b").select(block, F.lit(2), "cell_b", "low_a", "most_a"))
+    return small.union(dealt.join(sides, "cell").where(fits("left", "n", "low") & fits("most", "n", "low")).select("block", "side", *columns))
+
+
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole groups of equal ``block`` from sorted batches."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        tokens = batch.column("token").to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(tokens)) + 1).tolist(), len(tokens)]
+        names = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(names)) + 1).tolist(), len(names)]
         for start, end in zip(edges, edges[1:]):
             if start == end:
                 continue
-            if held and held[0].column("token")[0].as_py() != tokens[start]:
+            if held and held[0].column("block")[0].as_py() != names[start]:
                 yield pa.concat_batches(held)
                 held = []
             held.append(batch.slice(start, end - start))

@@ -84,7 +84,10 @@ def test_language_model_counts_every_token(documents, empty):
     assert (few[5]["n_known"], few[7]["n_known"], few[7]["train_tokens"]) == (1, 3, 3)
 
 
-def test_near_duplicates_match_all_pairs(spark, empty):
+@pytest.mark.parametrize("centres, block", [(jaccard.CENTRES, jaccard.BLOCK), (0, 4)])  # the second deals every larger meeting into cells
+def test_near_duplicates_match_all_pairs(spark, empty, monkeypatch, centres, block):
+    monkeypatch.setattr(jaccard, "CENTRES", centres)
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     rng = np.random.default_rng(2)
     rows = [*((i, t, 0.0, k) for i, t, _, k in ROWS if i is not None)]
     for k in range(60):  # copies of a few texts with some words changed, many near the limit
@@ -107,6 +110,19 @@ def test_near_duplicates_match_all_pairs(spark, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_pages_of_one_template_are_no_candidates():
+    rng = np.random.default_rng(4)
+    template, size = rng.integers(0, 2**64, 800, np.uint64), 1000
+    counts = np.stack([jaccard.groups_of(np.concatenate([template, rng.integers(0, 2**64, size - 800, np.uint64)])) for _ in range(200)])
+    assert jaccard.similar(np.minimum(counts[0], counts[1:]).sum(axis=1), size, size).mean() > 0.9  # counts alone don't tell them apart
+    every = lambda x: np.full(len(counts), x)
+    pairs = lambda left, sides: jaccard.close_pairs(counts, every(size), every(left), every(size - jaccard.behind(size)), np.arange(len(counts)), sides)
+    assert len(pairs(800, every(0))) == 0
+    assert len(pairs(size, every(0))) > 0.9 * 199 * 100 and len(pairs(size, every(1))) == 0
+    across = pairs(size, np.arange(200) % 2 + 1)
+    assert len(across) > 0.9 * 100 * 100 and (across.sum(axis=1) % 2 == 1).all()
+
+
 def test_packing_places_every_token_once(documents, empty):
     from tokenizers import Tokenizer
 
