@@ -22,9 +22,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    The text alone decides, as a corpus without any label teaches no languages.
+    """
     found = language_id.identify(docs, language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

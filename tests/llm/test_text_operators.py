@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelrank.llm import decontamination, jaccard, language_id, language_model, packing, pii, quality, token_counts, toxicity, warc, words
 from reelrank.llm.trie import MonotoneList, NgramTrie, restored
 
@@ -200,6 +201,14 @@ def test_languages_of_mixed_text(spark):
     assert {r["lang_pred"] for r in language_id.identify(rows, language_id.fit(taught.where("false"))).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label", [None, "aa"])
+def test_texts_with_letters_stay_with_or_without_labels(spark, label):
+    rows = [(1, TONGUES["aa"], label), (2, None, None), (3, "12 !", None), (4, TONGUES["cc"], None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_toxic_words_are_learned(spark, empty):
     rng = np.random.default_rng(3)
     common = [f"plain{k}" for k in range(300)]
