@@ -82,7 +82,7 @@ class LanguageModel:
         best = int(scores.sum(axis=0).argmax())
         gain = np.cumsum(scores - scores[:, [best]], axis=0)
         low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-        if (gain - low).max(initial=0) <= self.switch:  # no stretch in another language gains what one switch costs
+        if 2 * (gain - low).max(initial=0) <= self.switch:  # even two adjoining stretches, which share one switch, don't gain its cost
             return np.full(len(scores), best)
         back, state = np.empty(scores.shape, np.int16), np.zeros(scores.shape[1])
         stay = np.arange(scores.shape[1])

@@ -7,7 +7,7 @@ import os
 import re
 import tempfile
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +201,16 @@ def test_languages_of_mixed_text(spark):
     assert {r["lang_pred"] for r in language_id.identify(rows, language_id.fit(taught.where("false"))).collect()} == {"und"}
 
 
+def test_language_path_is_the_best_of_all():
+    model = language_id.LanguageModel(["aa", "bb", "cc"], np.zeros((3, 1)), np.ones((1, 3), bool))
+    halves = np.array([[0, 4, -9], [0, 4, -9], [0, -9, 4], [0, -9, 4]], float)  # each half gains less than a switch, both together more
+    rng = np.random.default_rng(5)
+    for scores in [halves, *rng.normal(0, 6, (40, 5, 3))]:
+        worth = lambda labels: scores[np.arange(len(scores)), labels].sum() - model.switch * np.count_nonzero(np.diff(labels))
+        assert worth(model.path(scores)) == pytest.approx(max(worth(np.array(x)) for x in product(range(3), repeat=len(scores))))
+    assert model.path(halves).tolist() == [1, 1, 2, 2]
+
+
 @pytest.mark.parametrize("label", [None, "aa"])
 def test_texts_with_letters_stay_with_or_without_labels(spark, label):
     rows = [(1, TONGUES["aa"], label), (2, None, None), (3, "12 !", None), (4, TONGUES["cc"], None), (5, "", None)]
