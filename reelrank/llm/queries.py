@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard, language_id, language_model, packing, pii, quality, token_counts, toxicity, warc
+from reelrank.llm import decontamination, jaccard, language_id, language_model, neighbour_votes, packing, pii, quality, sharded_clusters, token_counts, toxicity, warc
 from reelrank.llm.storage import folder_table
 from reelrank.session import run_folder
 
@@ -89,3 +89,15 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a bigram model of nine tenths of them."""
     scored = language_model.score_texts(folder_table(spark, folder, "documents"), fold(10) != 0)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by its nearest labelled neighbours, learned from the labels of four fifths of them."""
+    documents, labels = folder_table(spark, folder, "documents"), folder_table(spark, folder, "labels")
+    model = neighbour_votes.fit(documents, labels.where(fold(5) != 0))
+    return neighbour_votes.score(documents, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 16 clusters after three rounds of moving the centroids."""
+    return sharded_clusters.cluster(folder_table(spark, folder, "embeddings"))
