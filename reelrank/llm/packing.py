@@ -25,12 +25,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-def byte_level_encoder(path: str):
-    """A function from text to token ids (uint32) for a byte-level BPE vocabulary in a ``tokenizers`` JSON file.
-
-    The merges run in ``tiktoken``, which gives the same ids several times
-    faster. Its ranks are the vocabulary's own ids.
-    """
+def byte_level_encoding(path: str):
+    """The ``tiktoken`` form of a byte-level BPE vocabulary in a ``tokenizers`` JSON file; its ranks are the vocabulary's own ids."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
@@ -39,7 +35,16 @@ def byte_level_encoder(path: str):
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file
     byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def byte_level_encoder(path: str):
+    """A function from text to token ids (uint32) for a byte-level BPE vocabulary in a ``tokenizers`` JSON file.
+
+    The merges run in ``tiktoken``, which gives the same ids several times faster.
+    """
+    encoding = byte_level_encoding(path)
+    special = encoding.special_tokens_set
 
     def encode(text: str) -> np.ndarray:
         held = {x for x in special if x in text}

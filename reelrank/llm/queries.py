@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard, language_id, language_model, neighbour_votes, packing, pii, quality, sharded_clusters, token_counts, toxicity, warc
+from reelrank.llm import alignment, decontamination, jaccard, language_id, language_model, neighbour_votes, packing, pii, quality, sharded_clusters, token_counts, toxicity, warc
 from reelrank.llm.storage import folder_table
 from reelrank.session import run_folder
 
@@ -101,3 +101,9 @@ def document_quality_votes(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings in 16 clusters after three rounds of moving the centroids."""
     return sharded_clusters.cluster(folder_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of a byte-level and a piece vocabulary aligned on each document."""
+    found = alignment.align_tokens(folder_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
