@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,27 @@ _LETTER[128:] = np.arange(27, 155)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 
 
+def _code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The characters that begin at the given bytes of UTF-8 text."""
+    padded = np.concatenate([data, np.zeros(4, np.uint8)])
+    a, b, c, d = (padded[at + k].astype(np.int64) for k in range(4))
+    return np.select([a < 0x80, a < 0xE0, a < 0xF0], [a, (a & 31) << 6 | b & 63, (a & 15) << 12 | (b & 63) << 6 | c & 63], (a & 7) << 18 | (b & 63) << 12 | (c & 63) << 6 | d & 63)
+
+
+@cache
+def _alphabetic() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(x).isalpha() for x in range(0x110000)])
+
+
+def letters_before(data: np.ndarray) -> np.ndarray:
+    """How many letters begin before each byte of UTF-8 text, and in all of it."""
+    first = (_LETTER[data] > 0) & (data < 0x80)
+    wide = np.flatnonzero(data >= 0xC0)
+    first[wide] = _alphabetic()[_code_points(data, wide)]
+    return np.concatenate([[0], np.cumsum(first)])
+
+
 def _scanned(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Hashed letter triples at each byte, and of each word its start, end, row and script."""
     data, offsets = text_bytes(texts)
@@ -49,10 +71,7 @@ def _scanned(texts: pa.Array) -> tuple[np.ndarray, ...]:
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     triples = (codes[:-2] * np.uint64(24593) + codes[1:-1]) * np.uint64(24593) + codes[2:]
     triples = ((triples * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)).astype(np.int64)
-    padded = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.int64)
-    a, b, c, d = (padded[starts + k] for k in range(4))
-    point = np.select([a < 0x80, a < 0xE0, a < 0xF0], [a, (a & 31) << 6 | b & 63, (a & 15) << 12 | (b & 63) << 6 | c & 63], (a & 7) << 18 | (b & 63) << 12 | (c & 63) << 6 | d & 63)
-    scripts = _SCRIPT[np.searchsorted(_FROM, point, "right") - 1]
+    scripts = _SCRIPT[np.searchsorted(_FROM, _code_points(data, starts), "right") - 1]
     return triples, starts, ends, np.searchsorted(starts, offsets), scripts
 
 
@@ -98,12 +117,13 @@ class LanguageModel:
             at = back[i, at]
         return labels
 
-    def spans(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
-        """Per row, (first byte, end byte, language) of its spans, from word to word; no words, no spans."""
+    def spans(self, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
+        """Per row, (first byte, end byte, language, letters) of its spans, from word to word; no words, no spans."""
         triples, starts, ends, rows, scripts = _scanned(texts)
         if not len(starts) or not self.languages:
             return [[] for _ in range(len(texts))]
-        _, offsets = text_bytes(texts)
+        data, offsets = text_bytes(texts)
+        letters = letters_before(data)
         scores, found = self.word_scores(triples, starts, ends, scripts), []
         for r, (first, last) in enumerate(zip(rows, rows[1:])):
             if first == last:
@@ -111,10 +131,17 @@ class LanguageModel:
                 continue
             labels = self.path(scores[first:last])
             cuts = np.flatnonzero(np.diff(labels)) + 1
-            at = offsets[r]
-            found.append([(int(starts[first + a] - at), int(ends[first + b - 1] - at), int(labels[a])) for a, b in zip([0, *cuts], [*cuts, last - first])])
+            edges = zip(starts[first + np.append(0, cuts)].tolist(), ends[first + np.append(cuts, last - first) - 1].tolist(), labels[np.append(0, cuts)].tolist())
+            found.append([(a - int(offsets[r]), b - int(offsets[r]), k, int(letters[b] - letters[a])) for a, b, k in edges])
         return found
 
+    def letters(self, spans: list[tuple[int, int, int, int]]) -> np.ndarray:
+        """Letters of a row in each language."""
+        sizes = np.zeros(len(self.languages))
+        for _, _, language, letters in spans:
+            sizes[language] += letters
+        return sizes
+
 
 def fit(labelled: DataFrame, rows_per_language: int = 5000, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Learn from about ``rows_per_language`` labelled rows of each language, chosen by a hash of the text.
@@ -161,7 +188,8 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
     ``lang_pred`` is the language with most letters over the text's spans (the
     first in alphabetical order on a tie) and ``score`` its share of them. Spans
     hold byte offsets in the UTF-8 text. Null texts and texts without a letter
-    are ``und`` with score 0 and no spans. ``keep`` defaults to all columns;
+    are ``und`` with score 0 and no spans. Repeated rows are labelled each; an
+    empty table gives no rows. ``keep`` defaults to all columns;
     columns named like an added one are replaced.
     """
     added = ("lang_pred", "score", "lang_spans")
@@ -173,12 +201,11 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
         for batch in chunks(batches):
             names, scores, spans = [], [], []
             for row, present in zip(model.spans(batch.column("text")), batch.column("text").is_valid().to_pylist()):
-                sizes = np.zeros(len(model.languages))
-                for start, end, language in row:
-                    sizes[language] += end - start
-                names.append(model.languages[int(sizes.argmax())] if row and present else UNDETERMINED)
-                scores.append(float(sizes.max() / sizes.sum()) if row else 0.0)
-                spans.append([{"start": a, "end": b, "lang": model.languages[k]} for a, b, k in row])
+                sizes = model.letters(row)
+                known = present and sizes.any()
+                names.append(model.languages[int(sizes.argmax())] if known else UNDETERMINED)
+                scores.append(float(sizes.max() / sizes.sum()) if known else 0.0)
+                spans.append([{"start": a, "end": b, "lang": model.languages[k]} for a, b, k, _ in row])
             yield pa.record_batch({
                 "kept": batch.column("kept"), "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64()),
                 "lang_spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}))),

@@ -65,15 +65,16 @@ def sure_spans(text: str) -> list[Span]:
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
-#: A doubtful span: a token of 6 characters or more with a digit or a dot inside, or an address spelt out.
+#: A doubtful span: a token of 6 characters or more with a digit, or an address spelt out. A token is tried once, from
+#: its first character, and never given back in part, so the search takes linear time.
 DOUBTFUL = re.compile(
-    r"(?<![\w@.+-])(?=[\w+/.-]*[0-9])[\w+/-][\w+/.-]{4,}[\w+/=-]+(?![\w@])"
+    r"(?<![\w@.+/-])(?=[\w+/.-]*[0-9])[\w+/-][\w+/.-]{5,}+(?:={1,2}(?![\w=]))?(?!@)"
     r"|(?<!\w)[\w.+-]{1,64} ?[\[(] ?(?:at|AT) ?[\])] ?[\w-]+(?: ?[\[(] ?(?:dot|DOT) ?[\])] ?[\w-]+|\.[\w-]+)+"
 )
 SECRET = re.compile(r"(?=.*[0-9])(?:[A-Z0-9]{16,}|[0-9a-f]{16,}|(?=.*[a-z])(?=.*[A-Z])[\w+/=-]{20,})")
 IDENTITY = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 SPELT = re.compile(r"[\[(] ?(?:at|AT) ?[\])]")
-LOCAL_PHONE = re.compile(r"(?:00|0)?[0-9]{2,5}[-./][0-9]{3,4}(?:[-./]?[0-9]{2,4})*")
+LOCAL_PHONE = re.compile(r"(?:00|0)?[0-9]{2,5}[-./][0-9]{3,}+(?:[-./][0-9]{2,}+)*+")
 DATE = re.compile(r"[0-9]{1,4}[-./][0-9]{1,2}[-./][0-9]{1,4}|[0-9]+(?:[.,][0-9]+)*|v?[0-9]+(?:\.[0-9]+)+")
 #: How issuers begin their keys and tokens, and the domains under which people have mail.
 KEY_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "AIza", "eyJ")
@@ -106,8 +107,9 @@ def doubtful_spans(text: str, sure: list[Span]) -> list[tuple[int, int, str, str
     for m in DOUBTFUL.finditer(text):
         while at < len(sure) and max(x[2] for x in sure[at : at + 1]) <= m.start():
             at += 1
-        if at == len(sure) or sure[at][1] >= m.end():
-            found.append((m.start(), m.end(), m[0], text[max(0, m.start() - 24) : m.start()]))
+        value = m[0].rstrip(".")
+        if len(value) >= 6 and (at == len(sure) or sure[at][1] >= m.end()):
+            found.append((m.start(), m.start() + len(value), value, text[max(0, m.start() - 24) : m.start()]))
     return found
 
 
@@ -182,7 +184,8 @@ def fit(documents: DataFrame, sample_rows: int = 20_000, text_column: str = "tex
     """Learn from the doubtful spans of all texts.
 
     Every span's vote pattern is counted. The classifier trains on at most
-    ``sample_rows`` spans, chosen by a hash, each with the probability of its pattern.
+    ``sample_rows`` distinct spans, chosen by a hash, each weighted by how often it
+    occurs and with the probability of its pattern. An empty table teaches nothing.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -196,14 +199,23 @@ def fit(documents: DataFrame, sample_rows: int = 20_000, text_column: str = "tex
     if not patterns:
         return SpanModel()
     reliability = agreement(patterns)
-    taken = spans.orderBy(F.xxhash64("value", "before"), "value", "before").limit(sample_rows).collect()
-    x = np.array([features(r["value"], r["before"]) for r in taken])
-    y = np.array([reliability[r["pattern"]] for r in taken])
+    distinct = spans.groupBy("pattern", "value", "before").count()
+    taken = distinct.orderBy(F.xxhash64("value", "before"), "value", "before").limit(sample_rows)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [features(v, before).tolist() for v, before in zip(batch.column("value").to_pylist(), batch.column("before").to_pylist())]
+            yield pa.record_batch([batch.column("pattern"), batch.column("count"), pa.array(rows, pa.list_(pa.float64()))], names=["pattern", "count", "features"])
+
+    rows = taken.mapInArrow(describe, "pattern string, count long, features array<double>").collect()
+    x, y = np.array([r["features"] for r in rows]), np.array([reliability[r["pattern"]] for r in rows])
+    n = np.array([r["count"] for r in rows], float)
+    n *= len(n) / n.sum()
     weights = np.zeros(x.shape[1])
     for _ in range(12):  # Newton steps of a ridge-regularised logistic regression
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + 0.1 * weights
-        weights -= np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+        slope = x.T @ (n * (p - y)) + 0.1 * weights
+        weights -= np.linalg.solve((x * (n * p * (1 - p) + 1e-6)[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
     return SpanModel(weights, reliability)
 
 
@@ -212,7 +224,10 @@ def written(spans: list[Span]) -> str:
 
 
 def detect(documents: DataFrame, model: SpanModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row: the sure and all spans as ``kind:start:end`` text, and counts of the sure ones. Null texts have none."""
+    """Per row: the sure and all spans as ``kind:start:end`` text, and counts of the sure ones.
+
+    Null and empty texts have none; repeated rows are searched each; an empty table gives no rows.
+    """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     names = [id_column, *(f"n_{x}" for x in KINDS), "sure_spans", "spans"]
 

@@ -60,9 +60,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from the labels of two thirds of them."""
     documents = folder_table(spark, folder, "documents")
-    known = documents.where(fold(3) != 1)
-    labelled = known.select("doc_id", "text").join(folder_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit(labelled, language_id.fit(known))
+    labels = folder_table(spark, folder, "labels").where(fold(3) != 1)
+    model = toxicity.fit(documents, labels, language_id.fit(documents.where(fold(3) != 1)))
     return toxicity.score(documents, model).select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
 
 

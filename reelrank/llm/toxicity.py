@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.language_id import LanguageModel
+from reelrank.llm.sampling import labelled_texts
 from reelrank.llm.words import ALPHANUMERIC, chunks, hash_words
 
 BITS = 16
@@ -122,30 +123,28 @@ def train(words: list[np.ndarray], labels: np.ndarray, epochs: int = 4, seed: in
     return model
 
 
-def fit(labelled: DataFrame, languages: LanguageModel, rows_per_class: int = 4000, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Train on at most about ``rows_per_class`` labelled texts of either class, chosen by a hash of the text.
+def fit(documents: DataFrame, labels: DataFrame, languages: LanguageModel, rows_per_class: int = 4000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+    """Train on the texts of at most ``rows_per_class`` labelled ids of either class.
 
     Three quarters train the network, the rest set the thresholds: per language,
     the one with the best F1 (at least 20 toxic rows, else that of all rows).
-    Rows without a text or label are left out. Without both classes every score is 0.
+    Null texts are empty; rows without a label of 0 or 1 are left out. Without
+    both classes every score is 0.
     """
-    rows = labelled.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy(F.col(label_column).cast("int").alias("label")).count().where("label in (0, 1)").collect()}
+    sample, sizes = labelled_texts(documents, labels, label_column, rows_per_class, id_column, text_column)
     if len(sizes) < 2:
         return ToxicityModel(np.zeros((1 << BITS, SIZE), np.float32), {1: np.zeros((SIZE, 1), np.float32)}, {1: np.zeros(1, np.float32)}, np.zeros(1, np.float32), -20.0, languages)
-    share = F.when(F.col("label") == 1, rows_per_class / sizes[1]).otherwise(rows_per_class / sizes[0])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             buckets, starts = padded_buckets(batch.column("text"))
             yield pa.record_batch({
                 "label": batch.column("label"), "lang": pa.array(main_languages(languages, batch.column("text"))),
-                "words": pa.array([x.astype("<u4").tobytes() for x in np.split(buckets, starts[1:-1])], pa.binary()),
+                "words": pa.array([x.astype("<u2").tobytes() for x in np.split(buckets, starts[1:-1])], pa.binary()),
             })
 
-    taken = sorted(sample.mapInArrow(prepare, "label int, lang string, words binary").collect(), key=lambda r: r["words"])
-    words, labels = [np.frombuffer(r["words"], "<u4").astype(np.int64).reshape(-1, 2) for r in taken], np.array([r["label"] for r in taken])
+    taken = sorted(sample.select("label", "text").mapInArrow(prepare, "label int, lang string, words binary").collect(), key=lambda r: r["words"])
+    words, labels = [np.frombuffer(r["words"], "<u2").astype(np.int64).reshape(-1, 2) for r in taken], np.array([r["label"] for r in taken])
     held = np.arange(len(taken)) % 4 == 3
     model = train([w for w, h in zip(words, held) if not h], labels[~held])
     model.languages = languages
@@ -175,17 +174,15 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, weight: np.ndarray) -
 
 def main_languages(model: LanguageModel, texts: pa.Array) -> list[str]:
     """The language with most letters of each text, as the model hears it; empty without letters."""
-    found = []
-    for spans in model.spans(texts):
-        sizes = np.bincount([k for _, _, k in spans], [b - a for a, b, _ in spans]) if spans else np.zeros(0)
-        found.append(model.languages[int(sizes.argmax())] if spans else "")
-    return found
+    sizes = [model.letters(spans) for spans in model.spans(texts)]
+    return [model.languages[int(x.argmax())] if x.any() else "" for x in sizes]
 
 
 def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Toxicity from 0 to 1 of every whole text; ``THRESHOLD`` is the calibrated cut in each language.
 
     Only the text counts. Null and empty texts score low, as texts without a toxic word.
+    Repeated rows are scored each; an empty table gives no rows.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
