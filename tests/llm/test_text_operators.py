@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import tempfile
+import time
 from collections import Counter
 from itertools import combinations, product
 
@@ -201,6 +202,17 @@ def test_languages_of_mixed_text(spark):
     assert {r["lang_pred"] for r in language_id.identify(rows, language_id.fit(taught.where("false"))).collect()} == {"und"}
 
 
+def test_letters_decide_not_bytes(spark):
+    """Most letters are of the Latin tongue, most bytes of the Cyrillic one, and symbols count for neither."""
+    taught = spark.createDataFrame([(f"{t} " * n, k) for k, t in TONGUES.items() for n in range(3, 30)], "text string, lang string")
+    text = "tara lomi senta " * 6 + "слово дело небо " * 4 + "—…" * 90
+    rows = spark.createDataFrame([(1, text), (1, text), (2, "— … —")], "doc_id long, text string")
+    got = language_id.identify(rows, language_id.fit(taught)).collect()
+    assert [(r["lang_pred"], round(r["score"], 3)) for r in got if r["doc_id"] == 1] == [("aa", round(78 / 130, 3))] * 2
+    assert [r["lang_pred"] for r in got if r["doc_id"] == 2] == ["und"]
+    assert language_id.identify(rows.where("false"), language_id.fit(taught)).count() == 0
+
+
 def test_language_path_is_the_best_of_all():
     model = language_id.LanguageModel(["aa", "bb", "cc"], np.zeros((3, 1)), np.ones((1, 3), bool))
     halves = np.array([[0, 4, -9], [0, 4, -9], [0, -9, 4], [0, -9, 4]], float)  # each half gains less than a switch, both together more
@@ -227,10 +239,14 @@ def test_toxic_words_are_learned(spark, empty):
         own = list(rng.choice(common, 30))
         rows.append((k, " ".join([*own, "grukk"] if k % 3 == 0 else own), int(k % 3 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.where("doc_id < 400"), language_id.fit(table.withColumn("lang", F.lit("aa"))))
+    model = toxicity.fit(table, table.where("doc_id < 400"), language_id.fit(table.withColumn("lang", F.lit("aa"))))
     got = {r["doc_id"]: r for r in toxicity.score(table, model).collect()}
     assert np.mean([got[k]["predicted"] == y for k, _, y in rows if k >= 400]) > 0.95
     assert toxicity.score(empty, model).count() == 0
+    odd = toxicity.score(spark.createDataFrame([(1, None), (2, ""), (3, "plain1"), (3, "plain1")], "doc_id long, text string"), model).collect()
+    assert len(odd) == 4 and not any(r["predicted"] for r in odd)
+    unlabelled = toxicity.fit(table, table.where("toxic = 0"), language_id.fit(table.withColumn("lang", F.lit("aa"))))
+    assert toxicity.score(table, unlabelled).where("predicted = 1").count() == 0
 
 
 def test_quality_counts_and_verdicts(spark, documents, empty):
@@ -256,3 +272,62 @@ def test_personal_data(spark, empty):
     clean = {r["doc_id"]: r["text"] for r in pii.redact(table, model).collect()}
     assert clean[3] == "password=<secret>" and clean[2] is None and "<card>" in clean[1]
     assert pii.detect(empty, pii.fit(empty)).count() == 0
+
+
+def test_base_formats_equal_plain_patterns():
+    """Random mixtures of pieces of addresses and numbers, against the plain leftmost patterns."""
+    rng, pieces = np.random.default_rng(7), ["a.b", "@", "x-1.org", ".com", " ", "+49", " 030 ", "(1)", "10.0.0.1", ".300", "4111 1111 1111 1111", "4111-1111-1111-1112", "12", "-", "é", "+", "0123456789", "%"]
+    digits = lambda x: re.sub("[^0-9]", "", x)
+    plain = (
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda x: 14 <= len(digits(x)) <= 19 and sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(digits(x)[::-1])) % 10 == 0),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 10 <= len(digits(x)) <= 15),
+    )
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces, rng.integers(1, 12)))
+        want = [(m.start(), k, kind, m.end()) for k, (kind, pattern, holds) in enumerate(plain) for m in re.finditer(pattern, text) if holds(m[0])]
+        assert pii.sure_spans(text) == [(kind, a, b) for a, _, kind, b in sorted(want)], text
+
+
+@pytest.mark.parametrize("text", ["1" * 1_000_000 + "@", "a/" * 500_000, "a." * 500_000 + "@", "12-123" + "1" * 1_000_000 + "x", "+1 ( " * 250_000])
+def test_personal_data_in_very_long_tokens_takes_seconds(text):
+    start = time.monotonic()
+    for _, _, value, before in pii.doubtful_spans(text, pii.sure_spans(text)):
+        pii.votes(value, before)
+    assert time.monotonic() - start < 20
+
+
+#: Made-up documents whose extra columns are named like the stages' own.
+CLASHING = "doc_id long, text string, lang string, score double, copy int, key string, row_key long, component_id long, row string"
+
+
+def clashing(spark, texts: list[tuple]):
+    return spark.createDataFrame([(i, t, lang, 7.5, 3, "k", 11, 12, "r") for i, t, lang in texts], CLASHING)
+
+
+def test_pipeline_stages_keep_every_column(spark, tmp_path):
+    prose = " ".join(f"lomi{k} tara senta" for k in range(30))
+    passage = " ".join(f"bench{k}" for k in range(40))
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = clashing(spark, [(1, prose, "aa"), (2, prose + " more", None), (3, passage, "aa"), (4, None, None), (5, "", "aa"), (6, "mail jo@example.org now", None), (6, "mail jo@example.org now", None), (None, "xukk wyzz " * 9, "bb")])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        rows = docs.collect()
+        assert docs.columns == [x.split()[0] for x in CLASHING.split(", ")], name
+        assert {tuple(r)[3:] for r in rows} == {(7.5, 3, "k", 11, 12, "r")}, name
+        docs = spark.createDataFrame(rows, CLASHING)
+        ids = sorted((r["doc_id"] or 0 for r in rows))
+        if name == "language identification":
+            assert ids == [0, 1, 2, 3, 6, 6] and {r["doc_id"]: r["lang"] for r in rows}[2] == "aa" and all(r["lang"] for r in rows)
+        elif name == "near duplicates":
+            assert len(ids) == 4 and {0, 3, 6} < set(ids)
+        else:
+            assert len(ids) == 3 and 3 not in ids
+    assert {r["doc_id"]: r["text"] for r in rows}[6] == "mail <email> now"
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in packed.collect()} == {r["doc_id"] for r in rows}
+    nothing = docs.where("false")
+    for name, stage in corpus_pipeline.STAGES:
+        nothing = stage(spark, nothing, str(tmp_path))
+        assert nothing.count() == 0, name
