@@ -22,6 +22,7 @@ from reelrank.llm.packing import byte_level_encoding
 from reelrank.llm.storage import saved
 from reelrank.llm.words import chunks
 
+CHUNK_BYTES = 1 << 19
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
 
 
@@ -45,46 +46,52 @@ class TokenBytes:
             for entry in encoding.token_byte_values():
                 self.entries[encoding.encode_single_token(entry)] = entry
         self.lengths = np.array([len(x) for x in self.entries])
+        decimal = np.array([str(x) for x in range(len(self.entries))], "S")
+        self.decimal = decimal.view(np.uint8).reshape(len(decimal), -1)
 
     def joined(self, ids: list[int]) -> bytes:
         return b"".join(map(self.entries.__getitem__, ids))
 
 
 def token_table(ids: list[list[int]], lengths: np.ndarray) -> pd.DataFrame:
-    """One row per token: its document, id, place among all tokens and byte range, counted on through all documents."""
-    flat = np.fromiter((i for x in ids for i in x), np.int64)
+    """One row per token: its document, id and byte range, counted on through all documents."""
+    flat = np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in ids)])
     ends = np.cumsum(lengths[flat])
-    return pd.DataFrame({"document": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "id": flat, "start": ends - lengths[flat], "end": ends, "place": np.arange(len(flat))})
+    return pd.DataFrame({"document": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "start": ends - lengths[flat], "end": ends, "id": flat}, copy=False)
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of an A token and a B token that share bytes: place and end of either.
+def covering(tokens: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+    """For each token, the row of the other side's token that holds its first byte."""
+    numbered = pd.DataFrame({"document": others["document"], "start": others["start"], "row": np.arange(len(others))}, copy=False)
+    return pd.merge_asof(tokens[["document", "start"]], numbered, on="start", by="document")["row"].to_numpy()
 
-    Of two tokens that overlap, one begins inside the other. So each token is
-    matched with the token of the other side that covers its first byte; pairs
-    that begin together are found from both sides and kept once.
+
+def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of an A token and a B token that share bytes, as rows of either table.
+
+    Of two tokens that overlap, one begins inside the other, so looking up each
+    token's start on the other side finds them all. Pairs that begin together are
+    found from both sides and kept once.
+    """
+    in_b, in_a = covering(a, b), covering(b, a)
+    inside = np.flatnonzero(b["start"].to_numpy() > a["start"].to_numpy()[in_a])
+    return np.concatenate([np.arange(len(a)), in_a[inside]]), np.concatenate([in_b, inside])
+
+
+def written_groups(a: pd.DataFrame, b: pd.DataFrame, last_a: np.ndarray, last_b: np.ndarray, n: int, decimal_a: np.ndarray, decimal_b: np.ndarray) -> list[bytes]:
+    """The ids of each document in decimal: A ids, ``|``, B ids of each group, groups divided by ``;``.
+
+    A group ends with the rows ``last_a`` and ``last_b``, which end together.
     """
-    left, right = (x[["document", "start", "end", "place"]] for x in (a, b))
-    in_b = pd.merge_asof(left, right.assign(other=right["start"]), on="start", by="document", suffixes=("_a", "_b"))
-    in_a = pd.merge_asof(right, left.assign(other=left["start"]), on="start", by="document", suffixes=("_b", "_a"))
-    columns = ["place_a", "place_b", "end_a", "end_b"]
-    return pd.concat([in_b[columns], in_a.loc[in_a["start"] > in_a["other"], columns]], ignore_index=True)
-
-
-def written_groups(a: pd.DataFrame, b: pd.DataFrame, cuts: np.ndarray, n: int) -> list[bytes]:
-    """The ids of each document in decimal: A ids, ``|``, B ids of each group, groups divided by ``;``."""
-    group_a, group_b = np.searchsorted(cuts, a["end"]), np.searchsorted(cuts, b["end"])
-    to_a, to_b = np.searchsorted(group_a, np.arange(len(cuts) + 1)), np.searchsorted(group_b, np.arange(len(cuts) + 1))
-    ids, marks = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
-    ids[np.arange(len(a)) + to_b[group_a]] = a["id"]
-    ids[np.arange(len(b)) + to_a[group_b + 1]] = b["id"]
-    marks[to_a[1:] + to_b[:-1] - 1] = ord("|")
-    marks[to_a[1:] + to_b[1:] - 1] = ord(";")
-    width = len(str(ids.max(initial=0)))
-    powers = 10 ** np.arange(width - 1, -1, -1)
-    shown = np.zeros((len(ids), width + 1), np.uint8)
-    shown[:, :width] = np.where((ids[:, None] >= powers) | (powers == 1), ids[:, None] // powers % 10 + ord("0"), 0)
-    shown[:, width] = marks
+    to_a, to_b = np.append(0, last_a + 1), np.append(0, last_b + 1)
+    before_a, before_b = np.repeat(to_b[:-1], np.diff(to_a)), np.repeat(to_a[1:], np.diff(to_b))
+    width = max(decimal_a.shape[1], decimal_b.shape[1])
+    shown = np.zeros((len(a) + len(b), width + 1), np.uint8)  # zero bytes fill up short numbers and are dropped
+    shown[np.arange(len(a)) + before_a, : decimal_a.shape[1]] = decimal_a[a["id"]]
+    shown[np.arange(len(b)) + before_b, : decimal_b.shape[1]] = decimal_b[b["id"]]
+    shown[:, width] = ord(",")
+    shown[to_a[1:] + to_b[:-1] - 1, width] = ord("|")
+    shown[to_a[1:] + to_b[1:] - 1, width] = ord(";")
     sizes = np.concatenate([[0], np.cumsum((shown > 0).sum(axis=1))])
     tokens = np.bincount(a["document"], minlength=n) + np.bincount(b["document"], minlength=n)
     edges = sizes[np.concatenate([[0], np.cumsum(tokens)])]
@@ -97,22 +104,22 @@ def aligned(documents: DataFrame, path_a: str, path_b: str, id_column: str, text
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = TokenBytes(path_a), TokenBytes(path_b)
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             texts = batch.column("text").to_pylist()
             pairs = []
             for text, x, y in zip(texts, first.encode(texts), second.encode(texts)):
                 whole = (" " + text).encode()
                 pairs.append((x, y) if text and first.joined(x) == whole == second.joined(y) else ([], []))
             a, b = token_table([x for x, _ in pairs], first.lengths), token_table([y for _, y in pairs], second.lengths)
-            shared = overlaps(a, b)
-            linked = shared[shared["end_a"] == shared["end_b"]].sort_values("end_a")
-            document = a["document"].to_numpy()[linked["place_a"]]
-            count = lambda x: np.bincount(x, minlength=len(texts))
-            keys = (a["id"].to_numpy()[linked["place_a"]] << 32) | b["id"].to_numpy()[linked["place_b"]]
-            edges = np.concatenate([[0], np.cumsum(count(document))])
-            cuts = linked["end_a"].to_numpy()
-            counts = (count(a["document"]), count(b["document"]), count(document[np.diff(cuts, prepend=-1) > 0]), count(document), count(a["document"].to_numpy()[shared["place_a"]]))
-            digests = [hashlib.sha256(x).hexdigest() if x else "" for x in written_groups(a, b, cuts, len(texts))]
+            in_a, in_b = overlaps(a, b)
+            count = lambda rows: np.bincount(a["document"].to_numpy()[rows], minlength=len(texts))
+            together = a["end"].to_numpy()[in_a] == b["end"].to_numpy()[in_b]
+            last_a, last_b = np.sort(in_a[together]), np.sort(in_b[together])  # both in order of their common ends
+            links = count(last_a)  # one pair at every common end, so as many as groups
+            counts = (count(slice(None)), np.bincount(b["document"], minlength=len(texts)), links, links, count(in_a))
+            keys = (a["id"].to_numpy()[last_a] << 32) | b["id"].to_numpy()[last_b]
+            edges = np.append(0, np.cumsum(links))
+            digests = [hashlib.sha256(x).hexdigest() if x else "" for x in written_groups(a, b, last_a, last_b, len(texts), first.decimal, second.decimal)]
             yield pa.record_batch({
                 "id": batch.column("id"), **{name: pa.array(x, pa.int64()) for name, x in zip(COUNTS, counts)}, "groups_sha256": pa.array(digests),
                 "links": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys)),
