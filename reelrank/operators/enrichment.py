@@ -12,6 +12,8 @@ fetched many times never gathers all its copies into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,8 +113,8 @@ def rekey_metadata(metadata: DataFrame, id_map: DataFrame) -> DataFrame:
     return metadata.join(pairs, "id", "inner").select("item_id", *rest)
 
 
-def build_interactions(ratings: DataFrame, id_map: DataFrame) -> DataFrame:
-    """User-item rating triples keyed by metadata id.
+def build_interactions(ratings: DataFrame, id_map: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """User-item rating triples keyed by metadata id, with the rating columns ``keep`` names.
 
     NULL ratings and unmapped items drop; an item with two metadata ids doubles
     its ratings. The rating side is the large one and is probed against the map,
@@ -121,7 +123,7 @@ def build_interactions(ratings: DataFrame, id_map: DataFrame) -> DataFrame:
     return (
         ratings.filter(F.col("rating").isNotNull())
         .join(id_map, "item_id", "inner")
-        .select("user_id", F.col("meta_id").alias("item_id"), "rating")
+        .select("user_id", F.col("meta_id").alias("item_id"), "rating", *keep)
     )
 
 

@@ -49,6 +49,13 @@ class FactorModel:
         i = self.items.select(F.lit("item").alias("entity"), "id", "bias", "factors", mu.alias("global_mean"))
         return u.unionByName(i)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> FactorModel:
+        """The model that ``as_table`` wrote; an empty table gives a model without ids."""
+        first = table.select("global_mean").first()
+        users, items = (table.filter(F.col("entity") == x).select("id", "bias", "factors") for x in ("user", "item"))
+        return cls(float(first[0]) if first else 0.0, users, items)
+
 
 def stand_in_model(train: DataFrame, n_factors: int = 4, mean: float = 5.5) -> FactorModel:
     """A fixed model derived from ids alone, for testing the scoring machinery.

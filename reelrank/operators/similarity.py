@@ -17,15 +17,22 @@ positive neighbours, the list is padded with zero-similarity items by the same
 order, which means the smallest other ids: it is enough to offer every item
 the n + 1 smallest ids of the catalogue at similarity 0 (a fixed, tiny
 broadcast), then keep the best entry per pair.
+
+Two searches avoid the all-pairs product. A few chosen films are compared through
+the terms they share with others, which is exact and costs only those terms'
+films. ``approx_similar_items`` looks for candidates in an index of each film's
+heaviest terms, then computes exact similarities for the best of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import RANK_DECIMALS, rank_key, top_n_per_group
@@ -163,12 +170,31 @@ def similar_items(
     (possibly empty); ``n_items``, if known, sizes the blocks without a count.
     Output: ``item_id, rank, neighbor_id, similarity``.
     """
-    local = _blocked(weights, n, block_size, n_items)
-    pad = items.select("item_id").distinct().crossJoin(
+    return _padded_top(_blocked(weights, n, block_size, n_items), items.select("item_id").distinct(), items, n)
+
+
+def similar_to_seeds(weights: DataFrame, items: DataFrame, seeds: DataFrame, n: int = DEFAULT_NEIGHBOURS) -> DataFrame:
+    """The rows of ``similar_items`` for the distinct ``item_id`` values of ``seeds`` only.
+
+    Seeds meet other items through the terms they share, so the work grows with
+    the seeds and not with all pairs of items. Seeds that aren't in ``items`` give
+    no rows. ``weights`` should be a saved table, so that a frequent term's rows
+    can be split between tasks.
+    """
+    chosen = items.select("item_id").join(seeds.select("item_id").distinct(), "item_id", "left_semi").distinct()
+    asked = weights.join(chosen, "item_id", "left_semi").select("item_id", "term", F.col("weight").alias("own"))
+    others = weights.select(F.col("item_id").alias("neighbor_id"), "term", "weight")
+    shared = asked.join(others, "term").where("item_id != neighbor_id").groupBy("item_id", "neighbor_id").agg(F.sum(F.col("own") * F.col("weight")).alias("similarity"))
+    return _padded_top(shared, chosen, items, n)
+
+
+def _padded_top(found: DataFrame, chosen: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best neighbours of each chosen item, after adding the smallest ids at similarity 0."""
+    pad = chosen.crossJoin(
         F.broadcast(smallest_ids(items, n + 1).select(F.col("item_id").alias("neighbor_id")))
     ).select("item_id", "neighbor_id", F.lit(0.0).alias("similarity"))
     candidates = (
-        local.unionByName(pad)
+        found.unionByName(pad)
         .filter(F.col("item_id") != F.col("neighbor_id"))
         .groupBy("item_id", "neighbor_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -177,3 +203,50 @@ def similar_items(
         candidates, ["item_id"], n, [rank_key("similarity").desc(), F.col("neighbor_id").asc()]
     )
     return ranked.select("item_id", F.col("rank").cast("int"), "neighbor_id", "similarity")
+
+
+def heaviest_terms(weights: DataFrame, coverage: float) -> DataFrame:
+    """Each item's heaviest terms, as many as hold ``coverage`` of its squared weight."""
+    before = Window.partitionBy("item_id").orderBy(F.col("weight").desc(), "term").rowsBetween(Window.unboundedPreceding, -1)
+    squares = F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(before), F.lit(0.0))
+    return weights.select("item_id", "term", "weight", squares.alias("_before")).where(F.col("_before") < coverage).drop("_before")
+
+
+def _exact_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cosine of each row's two documents, given as lists of term codes and weights."""
+    for batch in batches:
+        sides = []
+        for side in "ab":
+            terms, weights = batch.column(f"terms_{side}"), batch.column(f"weights_{side}")
+            sides.append((np.repeat(np.arange(batch.num_rows), terms.value_lengths().to_numpy()), terms.flatten().to_numpy(), weights.flatten().to_numpy()))
+        row, term, weight = (np.concatenate(x) for x in zip(*sides))
+        order = np.lexsort((term, row))
+        row, term, weight = row[order], term[order], weight[order]
+        same = np.flatnonzero((row[1:] == row[:-1]) & (term[1:] == term[:-1]))  # a term occurs once in either document
+        found = np.bincount(row[same], weight[same] * weight[same + 1], batch.num_rows)
+        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(found)], names=["a", "b", "similarity"])
+
+
+def approx_similar_items(weights: DataFrame, n: int = DEFAULT_NEIGHBOURS, coverage: float = 0.94, candidates: int = 40) -> DataFrame:
+    """About the ``n`` nearest other items of every item, with exact similarities.
+
+    Items that share some of their heaviest terms (``coverage`` of the squared
+    weight) are candidates; the ``candidates`` with most in common there are
+    compared exactly. On film documents about 95 % of the true nearest are found
+    for about a sixth of the work of all pairs; higher values find more. No
+    term's items are cut off. Items that share no heavy term aren't listed, so
+    lists can be short. ``weights`` should be a saved table.
+    """
+    heavy = heaviest_terms(weights, coverage)
+    left, right = (heavy.select(F.col("item_id").alias(x), "term", F.col("weight").alias(f"w{x}")) for x in "ab")
+    common = left.join(right, "term").where("a < b").groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("part"))
+    directed = common.select(F.explode(F.array(F.struct("a", "b", "part"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "part"))).alias("p")).select("p.*")
+    best = top_n_per_group(directed, ["a"], candidates, [F.round("part", RANK_DECIMALS).desc(), F.col("b").asc()])
+    pairs = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    vectors = weights.groupBy("item_id").agg(F.collect_list(F.struct(F.xxhash64("term").alias("t"), "weight")).alias("v"))
+    side = lambda x: vectors.select(F.col("item_id").alias(x), F.col("v.t").alias(f"terms_{x}"), F.col("v.weight").alias(f"weights_{x}"))
+    exact = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_exact_cosines, "a long, b long, similarity double")
+    both = exact.select(F.explode(F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("neighbor_id"), "similarity"), F.struct(F.col("b").alias("item_id"), F.col("a").alias("neighbor_id"), "similarity"))).alias("p"))
+    ranked = top_n_per_group(both.select("p.*"), ["item_id"], n, [rank_key("similarity").desc(), F.col("neighbor_id").asc()])
+    return ranked.select("item_id", F.col("rank").cast("int"), "neighbor_id", "similarity")

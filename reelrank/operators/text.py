@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # a term: two or more Unicode letters, Unicode digits or underscores
-TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+TERM_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 
 DOCUMENT_LISTS = ("genres", "production_companies", "actors", "directors", "writers", "production_countries")
 

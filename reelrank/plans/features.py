@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank import schemas, session
+from reelrank import session
 from reelrank.operators import analytics, enrichment, fuzzy, similarity, text
 from reelrank.plans import recommenders
 from reelrank.plans.recommenders import COLLABORATIVE_STEPS_SQL, SPLIT_STEPS_SQL
@@ -89,19 +89,21 @@ def similar_to_title(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def overlap_with_external(neighbors: DataFrame, titles: DataFrame, external: DataFrame, n: int = 10) -> DataFrame:
+def overlap_with_external(neighbors: DataFrame, titles: DataFrame, lists: DataFrame, n: int = 10) -> DataFrame:
     """Per seed, our neighbour titles found among its external list's titles cut before `` (``.
 
-    ``external`` is the flattened external lists; seeds are its seed ids that
-    have neighbours. Output: ``seed_id, n_matches, matches`` (titles in rank order).
+    ``lists`` holds the outside service's lists as received; every list whose seed
+    has neighbours gives a row, an empty one too. Output: ``seed_id, n_matches,
+    matches`` (titles in rank order).
     """
-    seeds = external.select("seed_id").distinct()
+    seeds = lists.select(F.col("seed_key").try_cast("bigint").alias("item_id")).distinct()
     ours = (
         neighbors.filter(F.col("rank") <= n)
-        .join(seeds.withColumnRenamed("seed_id", "item_id"), "item_id", "left_semi")
+        .join(seeds, "item_id", "left_semi")
         .join(titles.withColumnRenamed("item_id", "neighbor_id"), "neighbor_id", "left")
         .select(F.col("item_id").alias("seed_id"), "rank", "title")
     )
+    external = enrichment.flatten_external_lists(lists)
     cut = external.select("seed_id", F.substring_index("title", " (", 1).alias("title")).distinct()
     flagged = ours.join(cut.withColumn("_hit", F.lit(True)), ["seed_id", "title"], "left")
     hits = F.filter(
@@ -117,22 +119,21 @@ def overlap_with_external(neighbors: DataFrame, titles: DataFrame, external: Dat
 
 def external_overlap(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    external = enrichment.flatten_external_lists(s.raw.external_lists)
-    return overlap_with_external(s.similar(True, 10), s.titles, external)
+    return overlap_with_external(s.similar(True, 10), s.titles, s.raw.external_lists)
 
 
-def compare_with_external(study: Study, keyed_path: str, out_dir: str) -> DataFrame:
-    """Overlap of our neighbour lists with the external lists read from their raw keyed document.
+def approx_similar_items(spark: SparkSession, folder: str) -> DataFrame:
+    """About ten nearest films of every film, for catalogues too large to compare all pairs."""
+    return similarity.approx_similar_items(Study(spark, folder).saved_weights)
 
-    The document is read with its declared schema, flattened and saved under
-    ``out_dir`` (unless already there); returns ``overlap_with_external`` rows.
-    """
-    spark = study.spark
-    keyed = files.read_json_keyed(spark, keyed_path, schemas.EXTERNAL_LIST_VALUE, key="seed_key")
-    flat = enrichment.flatten_external_lists(keyed)
-    files.write_if_absent(flat, f"{out_dir}/external_lists_flat")
-    saved = files.read_saved(spark, f"{out_dir}/external_lists_flat", flat.schema)
-    return overlap_with_external(study.similar(True, 10), study.titles, saved)
+
+def similar_to_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest films of each film that leads the first page of a title search, with titles."""
+    s = Study(spark, folder)
+    seeds = s.raw.title_search_pages.where("page = 1").select(F.get("results", F.lit(0))["id"].alias("item_id"))
+    near = similarity.similar_to_seeds(s.saved_weights, s.documents(False), seeds.where("item_id is not null"))
+    titled = near.join(s.titles.withColumnRenamed("item_id", "neighbor_id"), "neighbor_id", "left")
+    return titled.select(F.col("item_id").alias("seed_id"), "rank", "neighbor_id", "title", "similarity")
 
 
 def build_neighbours(study: Study, out_dir: str) -> DataFrame:
@@ -176,10 +177,10 @@ DOCUMENT_STEPS_SQL = SPLIT_STEPS_SQL + COLLABORATIVE_STEPS_SQL + r"""
 ), docs_ov AS (SELECT item_id, min(document_ov) AS document FROM doc_rows GROUP BY item_id
 ), tf AS (
     SELECT item_id, term, count(*) AS tf FROM (
-        SELECT item_id, unnest(regexp_extract_all(document, '[\p{L}\p{N}_]{2,}')) AS term FROM docs) GROUP BY 1, 2
+        SELECT item_id, unnest(regexp_extract_all(document, '[\p{L}\p{Nd}_]{2,}')) AS term FROM docs) GROUP BY 1, 2
 ), tf_ov AS (
     SELECT item_id, term, count(*) AS tf FROM (
-        SELECT item_id, unnest(regexp_extract_all(document, '[\p{L}\p{N}_]{2,}')) AS term FROM docs_ov) GROUP BY 1, 2
+        SELECT item_id, unnest(regexp_extract_all(document, '[\p{L}\p{Nd}_]{2,}')) AS term FROM docs_ov) GROUP BY 1, 2
 ), vocab AS (SELECT term, count(*) AS df FROM tf GROUP BY term
 ), vocab_ov AS (SELECT term, count(*) AS df FROM tf_ov GROUP BY term
 ), raw_w AS (
@@ -237,6 +238,12 @@ SIMILAR_ITEMS_WITH_OVERVIEW_SQL = (
 
 ITEM_NEIGHBOURS_JOB_SQL = SIMILAR_ITEMS_SQL
 
+SIMILAR_TO_SEARCH_HITS_SQL = DOCUMENT_STEPS_SQL + """
+SELECT n.item_id AS seed_id, n.rank, n.neighbor_id, t.title, n.similarity
+FROM neighbors n LEFT JOIN titles t ON t.item_id = n.neighbor_id
+WHERE n.rank <= 10 AND n.item_id IN (SELECT results[1].id FROM title_search_pages WHERE page = 1 AND results[1].id IS NOT NULL)
+"""
+
 EXTERNAL_OVERLAP_SQL = DOCUMENT_STEPS_SQL + """
 , ext AS (
     SELECT CAST(seed_key AS BIGINT) AS seed_id, r.title
@@ -246,7 +253,7 @@ EXTERNAL_OVERLAP_SQL = DOCUMENT_STEPS_SQL + """
     FROM ext
 ), ours AS (
     SELECT n.item_id AS seed_id, n.rank, t.title FROM neighbors_ov n LEFT JOIN titles t ON t.item_id = n.neighbor_id
-    WHERE n.rank <= 10 AND n.item_id IN (SELECT seed_id FROM ext)
+    WHERE n.rank <= 10 AND n.item_id IN (SELECT CAST(seed_key AS BIGINT) FROM external_lists)
 )
 SELECT o.seed_id,
     CAST(count(c.title) AS INTEGER) AS n_matches,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.functions.ranking import rank_key, top_n
-from reelrank.operators import analytics, content, evaluation, factors, popularity
+from reelrank.operators import analytics, colikes, content, evaluation, factors, popularity
 from reelrank.plans.metadata import METADATA_STEPS_SQL
 from reelrank.plans.study import Study
 from reelrank.sources import files
@@ -34,6 +34,11 @@ def popularity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def co_liked_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten films most often liked by the users who like each film."""
+    return colikes.co_liked_items(Study(spark, folder).likes)
+
+
 def recommend_popular(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).popular(5)
 
@@ -356,3 +361,18 @@ ATTACH_TITLES_SQL = SPLIT_STEPS_SQL + """
 SELECT p.user_id, p.rank, p.item_id, p.score, coalesce(t.title, 'Unknown ID (' || p.item_id || ')') AS title
 FROM popular p LEFT JOIN titles t ON t.item_id = p.item_id
 """
+
+CO_LIKED_FILMS_SQL = METADATA_STEPS_SQL + """
+, liked AS (SELECT DISTINCT user_id, item_id FROM interactions WHERE rating > 7
+), fans AS (SELECT item_id, count(*) AS n FROM liked GROUP BY 1
+), both_liked AS (
+    SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS n_both
+    FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2
+), scored AS (
+    SELECT p.*, n_both / sqrt(CAST(x.n AS DOUBLE) * y.n) AS similarity
+    FROM both_liked p JOIN fans x ON x.item_id = p.item_id JOIN fans y ON y.item_id = p.neighbor_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS rank FROM scored
+)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, neighbor_id, n_both, similarity FROM ranked WHERE rank <= 10
+"""

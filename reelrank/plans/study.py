@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.operators import analytics, cleaning, content, enrichment, evaluation, factors, popularity, similarity, text
+from reelrank.operators import analytics, cleaning, colikes, content, enrichment, evaluation, factors, popularity, similarity, text
 from reelrank.sources import files
 from reelrank.tables import RawTables
 
@@ -147,6 +147,16 @@ class Study:
     def interactions(self) -> DataFrame:
         return enrichment.build_interactions(self.clean_ratings, self.id_map)
 
+    @cached_property
+    def dated_interactions(self) -> DataFrame:
+        """The interactions with the time of each rating, saved."""
+        return self.cut(enrichment.build_interactions(self.clean_ratings, self.id_map, keep=["ts"]), "dated_interactions")
+
+    @cached_property
+    def likes(self) -> DataFrame:
+        """Distinct users and items with a rating above 7, saved."""
+        return self.cut(colikes.likes(self.interactions), "likes")
+
     # hold-out split
     @cached_property
     def split(self) -> DataFrame:
@@ -194,6 +204,11 @@ class Study:
     def weights(self, overview: bool = False) -> DataFrame:
         return text.tfidf(self.documents(overview))
 
+    @cached_property
+    def saved_weights(self) -> DataFrame:
+        """The weights without overviews, saved for searches that join them with themselves."""
+        return self.cut(self.weights(False), "weights")
+
     def neighbors(self, overview: bool = False, k: int = 10) -> DataFrame:
         """The nearest items of every item, saved: enough for lists of ``k``, and ``NEIGHBOUR_DEPTH`` at least."""
         depth = max(NEIGHBOUR_DEPTH, 2 * k)
