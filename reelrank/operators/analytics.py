@@ -12,7 +12,9 @@ from gathering every user's count into one buffer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,31 +34,26 @@ def scalar_columns(df: DataFrame) -> list[str]:
 def profile_table(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
     """Row count, non-NULL count and distinct count of every scalar column.
 
-    One aggregate pass; ``approx_rsd`` switches the distinct counts to
-    HyperLogLog++ with that relative standard deviation.
+    Exact distinct values are counted column by column, each from a scan of that
+    column alone: counting several at once would multiply the rows by the number
+    of columns. ``approx_rsd`` switches to distinct-count sketches with at most that
+    relative standard deviation, in one pass over all columns.
     """
     cols = scalar_columns(df)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"nn_{i}"))
-        if approx_rsd is None:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"nd_{i}"))
-        else:
-            aggs.append(F.approx_count_distinct(F.col(c), approx_rsd).alias(f"nd_{i}"))
-    one = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"nn_{i}").cast("bigint").alias("n_non_null"),
-                F.col(f"nd_{i}").cast("bigint").alias("n_distinct"),
-            )
-            for i, c in enumerate(cols)
+    if approx_rsd is None:
+        parts = [
+            df.agg(F.count(F.lit(1)).alias("n_rows"), F.count(c).alias("n_non_null"), F.count_distinct(c).alias("n_distinct")).withColumn("column_name", F.lit(c))
+            for c in cols
         ]
-    )
-    return one.select(F.col("n_rows").cast("bigint").alias("n_rows"), F.inline(rows)).select(
-        F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_non_null", "n_distinct"
-    )
+        found = reduce(DataFrame.unionByName, parts)
+    else:
+        registers = F.lit(min(21, max(4, math.ceil(2 * math.log2(1.04 / approx_rsd)))))
+        distinct = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), registers)), F.lit(0))
+        aggs = [F.struct(F.count(c).alias("n_non_null"), distinct(c).alias("n_distinct")).alias(c) for c in cols]
+        one = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+        rows = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"), F.col(c).alias("n")) for c in cols))
+        found = one.select(F.inline(rows)).select("column_name", "n_rows", "n.*")
+    return found.select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_non_null", "n_distinct")
 
 
 def profile_tables(tables: Mapping[str, DataFrame], approx_rsd: float | None = None) -> DataFrame:
@@ -68,31 +65,43 @@ def profile_tables(tables: Mapping[str, DataFrame], approx_rsd: float | None = N
     return out
 
 
-def retention_funnel(stages: list[tuple[str, int, str, DataFrame]]) -> DataFrame:
-    """Rows (and distinct users where a ``user_id`` column exists) kept by each stage.
-
-    ``stages`` lists ``(entity, stage_no, stage, frame)``; ``share`` is the row
-    count over the previous stage's of the same entity, NULL for the first
-    stage or a previous count of 0.
-    """
+def stage_counts(stages: list[tuple[str, int, str, DataFrame]]) -> DataFrame:
+    """Rows (and distinct users where a ``user_id`` column exists) of each ``(entity, stage_no, stage, frame)``."""
     parts = []
     for entity, no, name, df in stages:
         users = F.count_distinct("user_id") if "user_id" in df.columns else F.lit(None)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("n_rows"), users.cast("bigint").alias("n_users")).select(
-                F.lit(entity).alias("entity"),
-                F.lit(no).cast("int").alias("stage_no"),
-                F.lit(name).alias("stage"),
-                F.col("n_rows").cast("bigint").alias("n_rows"),
-                "n_users",
+                F.lit(entity).alias("entity"), F.lit(no).alias("stage_no"), F.lit(name).alias("stage"), "n_rows", "n_users"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def user_stage_counts(activity: DataFrame, min_ratings: int, names: tuple[str, str, str]) -> DataFrame:
+    """``stage_counts`` of the rating log before cleaning, after the item filter and after the user filter.
+
+    ``activity`` holds each user's rows in the log (``n_rows``) and those of known
+    items (``n_known``). A user's rows reach a stage together, so no row of the log
+    is looked at again and no user has to be told apart.
+    """
+    stages = []
+    for no, (name, rows, kept) in enumerate(zip(names, ("n_rows", "n_known", "n_known"), (0, 0, min_ratings - 1)), 1):
+        reached = F.when(F.col(rows) > kept, F.col(rows))
+        stages.append(F.struct(F.lit("ratings").alias("entity"), F.lit(no).alias("stage_no"), F.lit(name).alias("stage"),
+                               F.coalesce(F.sum(reached), F.lit(0)).alias("n_rows"), F.count(reached).alias("n_users")))
+    return activity.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+
+
+def with_shares(counts: DataFrame) -> DataFrame:
+    """Add ``share``: rows over the previous stage's of the same entity, NULL for the first stage or after a count of 0."""
     prev = F.lag("n_rows").over(Window.partitionBy("entity").orderBy("stage_no"))
-    share = F.when(prev.isNotNull() & (prev != 0), F.col("n_rows") / prev)
-    return out.withColumn("share", share.cast("double"))
+    return counts.withColumn("share", F.when(prev.isNotNull() & (prev != 0), F.col("n_rows") / prev).cast("double"))
+
+
+def retention_funnel(stages: list[tuple[str, int, str, DataFrame]]) -> DataFrame:
+    """Rows and users kept by each stage, with the share of the previous one."""
+    return with_shares(stage_counts(stages))
 
 
 def genre_distribution(items: DataFrame) -> DataFrame:

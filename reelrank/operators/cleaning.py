@@ -88,13 +88,18 @@ def ratings_of_known_items(ratings: DataFrame, items: DataFrame) -> DataFrame:
     return ratings.join(items.select("item_id"), "item_id", "left_semi").select(*ratings.columns)
 
 
-def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
+def active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
+    """Users with at least ``min_ratings`` rows (repeats and NULLs count)."""
+    return ratings.groupBy("user_id").count().filter(F.col("count") >= min_ratings).select("user_id")
+
+
+def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS, active: DataFrame | None = None) -> DataFrame:
     """Keep all rows of users with at least ``min_ratings`` rows (repeats and NULLs count).
 
-    Counting is a partially aggregated ``groupBy``; the active users are then
-    semi-joined back, so a very active user is never sorted in one task.
+    ``active`` may give these users as a saved table: with no aggregation next to
+    the join, adaptive execution can split the rows of a very active user.
     """
-    active = ratings.groupBy("user_id").count().filter(F.col("count") >= min_ratings).select("user_id")
+    active = active_users(ratings, min_ratings) if active is None else active
     return ratings.join(active, "user_id", "left_semi").select(*ratings.columns)
 
 

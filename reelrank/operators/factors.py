@@ -20,6 +20,7 @@ descending, then item id ascending).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,12 +114,15 @@ def fit_factors(
     item_damping: float = 10.0,
     user_damping: float = 15.0,
     seed: int = 42,
+    save: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> FactorModel:
     """Fit a biased factor model of explicit ratings.
 
     Biases are damped residual means; ALS (seeded, not non-negative) fits the
     residual with ``rank`` factors. ``rank=0`` gives a biases-only model. ALS
     needs 32-bit ids; wider ones are numbered for the fit and returned as given.
+    ``save`` may write the bias tables and return them as read back; their joins
+    with the ratings can then split a very popular item or a very active user.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -126,13 +130,13 @@ def fit_factors(
     ratings = train.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
     mu = ratings.agg(F.avg("rating")).first()[0]
     mu = float(mu) if mu is not None else 0.0
-    item_b = ratings.groupBy("item_id").agg(
+    item_b = save(ratings.groupBy("item_id").agg(
         (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + item_damping)).alias("bi")
-    )
+    ))
     with_bi = ratings.join(item_b, "item_id")
-    user_b = with_bi.groupBy("user_id").agg(
+    user_b = save(with_bi.groupBy("user_id").agg(
         (F.sum(F.col("rating") - mu - F.col("bi")) / (F.count(F.lit(1)) + user_damping)).alias("bu")
-    )
+    ))
     if rank <= 0:
         empty = F.array().cast("array<double>")
         return FactorModel(

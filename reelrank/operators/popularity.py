@@ -72,19 +72,18 @@ def popular_top(scores: DataFrame, k: int) -> DataFrame:
     )
 
 
-def recommend_popular(scores: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
-    """The same top ``k`` for every user; items the user rated stay in.
+def for_every_user(top: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of a top-k list, with all their columns, for each distinct user.
 
-    The list has at most ``k`` rows, so broadcasting it next to the users is
-    bounded by ``k`` whatever the data size.
+    The list has at most k rows, so broadcasting it next to the users is bounded
+    whatever the data size.
     """
-    top = popular_top(scores, k)
-    return (
-        users.select("user_id")
-        .distinct()
-        .join(F.broadcast(top), how="cross")
-        .select("user_id", "rank", "item_id", "score")
-    )
+    return users.select("user_id").distinct().join(F.broadcast(top), how="cross").select("user_id", *top.columns)
+
+
+def recommend_popular(scores: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
+    """The same top ``k`` for every user; items the user rated stay in."""
+    return for_every_user(popular_top(scores, k), users)
 
 
 def shrinkage_sweep(train: DataFrame, k: int = 5) -> DataFrame:

@@ -17,7 +17,7 @@ broadcast when adaptive execution measures it small, else as a shuffle join.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +63,18 @@ def vocabulary(docs: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
     return term_counts(docs, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def tfidf(docs: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
-    """``(item_id, term, weight)``: L2-normalised smoothed TF-IDF of each document term."""
+def tfidf(docs: DataFrame, stop_words: Collection[str] = (), save: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """``(item_id, term, weight)``: L2-normalised smoothed TF-IDF of each document term.
+
+    ``save`` may write the table of term rarities and return it as read back; its
+    join with the documents can then split a term that occurs everywhere.
+    """
     tf = term_counts(docs, stop_words)
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = docs.agg(F.count(F.lit(1)).cast("double").alias("n_docs"))
     idf = df.crossJoin(F.broadcast(n_docs)).select(
         "term", (F.log((1.0 + F.col("n_docs")) / (1.0 + F.col("df"))) + 1.0).alias("idf")
     )
-    raw = tf.join(idf, "term").select("item_id", "term", (F.col("tf") * F.col("idf")).alias("raw"))
+    raw = tf.join(save(idf), "term").select("item_id", "term", (F.col("tf") * F.col("idf")).alias("raw"))
     norms = raw.groupBy("item_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
     return raw.join(norms, "item_id").select("item_id", "term", (F.col("raw") / F.col("norm")).alias("weight"))

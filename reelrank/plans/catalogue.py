@@ -76,31 +76,22 @@ def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, Study(spark, folder).clean_ratings, "clean_ratings")
 
 
-def funnel_stages(study: Study) -> list:
-    return [
+def funnel(study: Study) -> DataFrame:
+    """Rows and users kept by each cleaning stage; the rating log is counted in one scan."""
+    ratings = analytics.user_stage_counts(study.user_activity, study.min_user_ratings, ("raw", "ratings_of_known_items", "keep_active_users"))
+    items = analytics.stage_counts([
         ("items", 1, "raw", study.raw.movie_catalogue),
         ("items", 2, "dedup_catalogue_rows", study.distinct_catalogue),
         ("items", 3, "split_genres", study.split_catalogue),
         ("items", 4, "drop_rare_genres", study.common_genre_catalogue),
         ("items", 5, "filter_release_years", study.year_catalogue),
         ("items", 6, "keep_rated_items", study.clean_items),
-        ("ratings", 1, "raw", study.raw.rating_log),
-        ("ratings", 2, "ratings_of_known_items", study.known_ratings),
-        ("ratings", 3, "keep_active_users", study.clean_ratings),
-    ]
+    ])
+    return analytics.with_shares(items.unionByName(ratings))
 
 
 def retention_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows (and users) kept by each cleaning stage, as a share of the previous stage."""
-    out = analytics.retention_funnel(funnel_stages(Study(spark, folder)))
-    return out.select(
-        "entity",
-        "stage_no",
-        "stage",
-        "n_rows",
-        F.when(F.col("entity") == "ratings", F.col("n_users")).cast("bigint").alias("n_users"),
-        "share",
-    )
+    return funnel(Study(spark, folder))
 
 
 def genre_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,19 +224,9 @@ def describe(study: Study, out_dir: str) -> DataFrame:
     }
     for name, df in results.items():
         files.write_if_absent(df, f"{out_dir}/{name}")
-    stages = funnel_stages(study)
-    stages[5] = ("items", 6, "keep_rated_items", items)
-    stages[8] = ("ratings", 3, "keep_active_users", ratings)
-    funnel = analytics.retention_funnel(stages).select(
-        "entity",
-        "stage_no",
-        "stage",
-        "n_rows",
-        F.when(F.col("entity") == "ratings", F.col("n_users")).cast("bigint").alias("n_users"),
-        "share",
-    )
-    files.write_if_absent(funnel, f"{out_dir}/retention_funnel")
-    return files.read_saved(spark, f"{out_dir}/retention_funnel", funnel.schema)
+    kept = funnel(study)
+    files.write_if_absent(kept, f"{out_dir}/retention_funnel")
+    return files.read_saved(spark, f"{out_dir}/retention_funnel", kept.schema)
 
 
 def descriptive_analysis_job(spark: SparkSession, folder: str) -> DataFrame:

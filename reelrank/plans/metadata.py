@@ -8,7 +8,10 @@ writes only what is missing and builds on exactly what was saved before.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.operators import analytics, enrichment
@@ -74,6 +77,28 @@ def find_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.find_by_title(enrichment.flatten_search_results(s.raw.title_search_pages), s.clean_items)
 
 
+def missing_requests(study: Study) -> DataFrame:
+    """``request, key``: what the outside film service was never asked for.
+
+    Titles of cleaned films without a metadata id, records of films that its lists
+    name, and credits and similar-film lists of mapped films. What was fetched and
+    came back empty isn't missing.
+    """
+    raw, mapped = study.raw, study.id_map.select(F.col("meta_id").alias("id")).distinct()
+    titles = study.clean_items.join(study.id_map, "item_id", "left_anti").where("title is not null").select(F.col("title").alias("key"))
+    named = [table.select(F.explode("results").alias("r")).select(F.col("r.id").alias("id")) for table in (raw.title_search_pages, raw.external_lists)]
+    records = named[0].unionByName(named[1]).where("id is not null").join(raw.movie_attributes.select("id"), "id", "left_anti")
+    credits = mapped.join(raw.movie_credits.select("id"), "id", "left_anti")
+    similar = mapped.join(raw.external_lists.select(F.col("seed_key").try_cast("bigint").alias("id")), "id", "left_anti")
+    parts = {"title": titles, "record": records, "credits": credits, "similar": similar}
+    keyed = [rows.select(F.lit(request).alias("request"), F.col(rows.columns[0]).cast("string").alias("key")) for request, rows in parts.items()]
+    return reduce(DataFrame.unionByName, keyed).distinct()
+
+
+def metadata_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_requests(Study(spark, folder))
+
+
 def merge_metadata(study: Study, out_dir: str) -> DataFrame:
     """Run the merge into ``out_dir``; each table is written only if absent. Returns the re-keyed rows."""
     spark = study.spark
@@ -136,6 +161,15 @@ METADATA_STEPS_SQL = CLEANING_STEPS_SQL + r"""
 )
 """
 
+METADATA_FETCH_WORKLIST_SQL = METADATA_STEPS_SQL + """
+SELECT DISTINCT 'title' AS request, title AS key FROM clean_items WHERE item_id NOT IN (SELECT item_id FROM id_map)
+UNION ALL SELECT DISTINCT 'record', CAST(id AS VARCHAR) FROM (
+    SELECT unnest(results).id AS id FROM title_search_pages UNION ALL SELECT unnest(results).id FROM external_lists)
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM movie_attributes)
+UNION ALL SELECT DISTINCT 'credits', CAST(meta_id AS VARCHAR) FROM id_map WHERE meta_id NOT IN (SELECT id FROM movie_credits)
+UNION ALL SELECT DISTINCT 'similar', CAST(meta_id AS VARCHAR) FROM id_map WHERE meta_id NOT IN (SELECT CAST(seed_key AS BIGINT) FROM external_lists)
+"""
+
 FLATTEN_SEARCH_RESULTS_SQL = """
 SELECT r.id, r.title, r.release_date, r.popularity, r.vote_average, r.adult
 FROM (SELECT unnest(results) AS r FROM title_search_pages)

@@ -92,7 +92,7 @@ def recommend_collaborative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fitted(s: Study) -> factors.FactorModel:
-    model = factors.fit_factors(s.train)
+    model = factors.fit_factors(s.train, save=s.keep)
     return factors.FactorModel(model.global_mean, s.cut(model.users, "factor_users"), s.cut(model.items, "factor_items"))
 
 
@@ -127,9 +127,14 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.user_history(s.interactions, s.titles, 10)
 
 
+def titled_popular(study: Study, k: int) -> DataFrame:
+    """The ``k`` most popular items with titles, before the list is repeated for every user."""
+    return analytics.attach_titles(popularity.popular_top(study.popularity, k), study.titles)
+
+
 def attach_titles(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    return analytics.attach_titles(s.popular(5), s.titles).select("user_id", "rank", "item_id", "score", "title")
+    return popularity.for_every_user(titled_popular(s, 5), s.train_users).select("user_id", "rank", "item_id", "score", "title")
 
 
 def compare(study: Study, lists_by_k: dict[int, dict[str, DataFrame]]) -> DataFrame:
@@ -181,9 +186,9 @@ def report(study: Study, k: int = 5) -> DataFrame:
         .join(users, "user_id", "left_semi")
         .select("user_id", F.lit("history").alias("section"), "rank", "item_id", "title")
     )
-    parts = [history]
+    popular = popularity.for_every_user(titled_popular(study, k), users)
+    parts = [history, popular.select("user_id", F.lit("popular").alias("section"), "rank", "item_id", "title")]
     for section, recs in (
-        ("popular", study.popular(k)),
         ("content", study.content(k)),
         ("content_liked", study.content_liked(k)),
     ):

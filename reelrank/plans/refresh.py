@@ -9,6 +9,7 @@ absent.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ LAST_RUN = datetime.datetime(2017, 12, 1, tzinfo=datetime.timezone.utc)
 LIST_SCHEMA = "user_id long, rank int, item_id long, score double"
 
 
-def saved_model(train: DataFrame, out_dir: str) -> factors.FactorModel:
+def saved_model(train: DataFrame, out_dir: str, save: Callable[[DataFrame], DataFrame] = lambda df: df) -> factors.FactorModel:
     """The factor model kept under ``out_dir``, fitted on ``train`` if there is none yet."""
     spark, path = train.sparkSession, f"{out_dir}/model"
     if not files.path_exists(spark, path):
-        files.write_if_absent(factors.fit_factors(train).as_table(), path)
+        files.write_if_absent(factors.fit_factors(train, save=save).as_table(), path)
     return factors.FactorModel.from_table(files.read_saved(spark, path))
 
 
@@ -58,6 +59,6 @@ def refresh_lists(interactions: DataFrame, model: factors.FactorModel, out_dir:
 def recommendation_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish everyone's list as of the last run, then refresh those who have rated since."""
     study, out_dir = Study(spark, folder), session.run_folder(spark, "refresh")
-    model, ratings = saved_model(study.train, out_dir), study.dated_interactions
+    model, ratings = saved_model(study.train, out_dir, save=study.keep), study.dated_interactions
     publish_lists(factors.recommend_unseen(model, ratings.where(F.col("ts") < int(LAST_RUN.timestamp())), LIST_LENGTH), out_dir, run=0)
     return refresh_lists(ratings, model, out_dir, LAST_RUN, run=1)

@@ -16,6 +16,7 @@ chain.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,7 @@ class Study:
         self._documents: dict[bool, DataFrame] = {}
         self._cf: dict[int, DataFrame] = {}
         self._work: str | None = None
+        self._parts = count()
 
     def cut(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as a Parquet table in the shared work folder and continue from it.
@@ -68,6 +70,10 @@ class Study:
         files.write_table(df, path)
         return files.read_saved(self.spark, path, df.schema)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``cut`` for a part of a larger computation, under a name of its own."""
+        return self.cut(df, f"part_{next(self._parts)}")
+
     # catalogue stages, in their fixed order
     @cached_property
     def distinct_catalogue(self) -> DataFrame:
@@ -94,9 +100,23 @@ class Study:
     def known_ratings(self) -> DataFrame:
         return cleaning.ratings_of_known_items(self.raw.rating_log, self.year_catalogue)
 
+    @cached_property
+    def user_activity(self) -> DataFrame:
+        """Rows of each user in the log, and those of items that pass the catalogue filters, from one scan; saved."""
+        items = self.cut(self.year_catalogue.select("item_id").distinct().withColumn("known", F.lit(1)), "year_items")
+        rows = self.raw.rating_log.select("user_id", "item_id").join(items, "item_id", "left")
+        return self.cut(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count("known").alias("n_known")), "user_activity")
+
+    @cached_property
+    def active_users(self) -> DataFrame:
+        """Saved, so that its join with the ratings can split a very active user."""
+        if "user_activity" in self.__dict__:  # counted already
+            return self.user_activity.where(F.col("n_known") >= self.min_user_ratings).select("user_id")
+        return self.cut(cleaning.active_users(self.known_ratings, self.min_user_ratings), "active_users")
+
     @cached_property
     def clean_ratings(self) -> DataFrame:
-        return self.cut(cleaning.keep_active_users(self.known_ratings, self.min_user_ratings), "clean_ratings")
+        return self.cut(cleaning.keep_active_users(self.known_ratings, active=self.active_users), "clean_ratings")
 
     @cached_property
     def clean_items(self) -> DataFrame:
@@ -202,7 +222,7 @@ class Study:
         return self._documents[overview]
 
     def weights(self, overview: bool = False) -> DataFrame:
-        return text.tfidf(self.documents(overview))
+        return text.tfidf(self.documents(overview), save=self.keep)
 
     @cached_property
     def saved_weights(self) -> DataFrame:

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators import colikes, factors, similarity, text
-from reelrank.plans import audit, features, refresh
+from reelrank.operators import analytics, audience, colikes, factors, similarity, text
+from reelrank.plans import audit, features, metadata, refresh
+from reelrank.plans.audience import saved_summaries
 from reelrank.plans.study import Study
 from reelrank.streaming import ratings as streams
 
@@ -155,3 +156,43 @@ def test_saved_model_is_fitted_once(spark):
     first = refresh.saved_model(train, out)
     second = refresh.saved_model(train.withColumn("rating", F.lit(1)), out)
     assert first.global_mean == second.global_mean and rows(first.users.select("id", "bias")) == rows(second.users.select("id", "bias"))
+
+
+def test_audience_of_any_period_equals_plain_counts(spark):
+    """Few enough users that the sketches are exact; made-up events with an empty week, and periods longer than the log."""
+    rng, day = random.Random(3), 86_400
+    events = [(rng.randrange(30), rng.randrange(9), None, 17_000 * day + d * day + rng.randrange(day)) for d in [*range(12), *range(19, 40)] for _ in range(rng.randrange(1, 5))]
+    daily, spans = saved_summaries(spark.createDataFrame(events, schemas.RATING_LOG), tempfile.mkdtemp(prefix="reelrank-test-"), longest=64)
+    first = datetime.date(1970, 1, 1) + datetime.timedelta(17_000)
+    periods = [(first + datetime.timedelta(last), n) for last in range(40) for n in (1, 3, 7, 64)]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in audience.audience(daily, spans, spark.createDataFrame(periods, "last_date date, n_days int")).collect()}
+    for last, n in periods:
+        own = [(u, i) for u, i, _, ts in events if 0 <= (last - first).days - (ts // day - 17_000) < n]
+        assert got[last, n] == (len(own), len({u for u, _ in own}), len({i for _, i in own}))
+    nothing, _ = saved_summaries(spark.createDataFrame([], schemas.RATING_LOG), tempfile.mkdtemp(prefix="reelrank-test-"), longest=7)
+    assert nothing.count() == 0
+
+
+def test_worklist_names_only_what_was_never_fetched(spark):
+    listed = lambda *ids: [(i, None, None, None, None) for i in ids]
+    hits = lambda *ids: [(i, None, None, None, None, None) for i in ids]
+    folder = raw_folder(
+        spark, movie_attributes=[film(id=5, title="A", imdb_id="tt1"), film(id=6, title="B", imdb_id="tt2")], movie_credits=[(5, None, None)],
+        title_search_pages=[(1, 1, 2, [*hits(5, 70, None), None]), (1, 1, 0, [])], external_lists=[("5", 1, 1, 0, []), ("70", 1, 1, 2, listed(71, 6))],
+    )
+    study = Study(spark, folder)
+    study.clean_items = spark.createDataFrame([(1, "A", 2015, ["Drama"]), (2, "B", 2015, ["War"]), (3, "No record ", 2015, ["War"])], "item_id long, title string, release_year int, genres array<string>")
+    assert rows(metadata.missing_requests(study)) == [("credits", "6"), ("record", "70"), ("record", "71"), ("similar", "6"), ("title", "No record ")]
+
+
+def test_log_stages_from_one_count_per_user(spark):
+    activity = spark.createDataFrame([(1, 30, 20), (2, 25, 19), (3, 4, 0)], "user_id long, n_rows long, n_known long")
+    found = analytics.with_shares(analytics.user_stage_counts(activity, 20, ("raw", "known", "active"))).orderBy("stage_no").collect()
+    assert [tuple(r)[2:] for r in found] == [("raw", 59, 3, None), ("known", 39, 2, 39 / 59), ("active", 20, 1, 20 / 39)]
+    assert [tuple(r)[3:] for r in analytics.with_shares(analytics.user_stage_counts(activity.where("false"), 20, ("a", "b", "c"))).collect()] == [(0, 0, None)] * 3
+
+
+def test_profile_counts_by_hand(spark):
+    table = spark.createDataFrame([(1, "a", None), (1, "A", None), (2, None, None)], "x int, y string, z double")
+    want = [("t", "x", 3, 3, 2), ("t", "y", 3, 2, 2), ("t", "z", 3, 0, 0)]
+    assert rows(analytics.profile_table(table, "t")) == rows(analytics.profile_table(table, "t", 0.01)) == want
