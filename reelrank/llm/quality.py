@@ -6,6 +6,7 @@ Everything is a built-in Spark expression: no Python runs on the executors.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 BLANK = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Part of the raw corpus mixed into the trusted shares, and how far below the threshold's quantile a text may still fall.
+RAW_PART, MARGIN = 0.1, 0.02
 
 
 def _trimmed(text: Column) -> Column:
@@ -67,14 +70,34 @@ def rule_counts(documents: DataFrame, id_column: str = "doc_id", text_column: st
     return counted.select(*kept, F.coalesce(F.aggregate(gaps, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", trusted_rows: int = 20_000) -> list[float]:
-    """Log ratio of each hash bucket's share in trusted text to its share in all text.
+@dataclass
+class QualityModel:
+    """Log ratio of each hash bucket's share in trusted text to its share in all text, and the least mean ratio of a good text."""
 
-    ``trusted`` lists ids. At most ``trusted_rows`` of them, chosen by a hash,
-    mark the target; every document counts towards the raw corpus. Only the
-    bucket totals, ``BUCKETS`` rows, are collected.
+    ratios: list[float]
+    least: float
+
+
+def fit(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", trusted_rows: int = 20_000, lost: float = 0.005) -> QualityModel:
+    """Learn from the documents whose ids ``trusted`` lists; every document counts towards the raw corpus.
+
+    At most ``trusted_rows`` trusted ids, chosen by a hash, are used. Three quarters
+    of them teach the ratios. The others, which the ratios haven't seen, set the
+    threshold: the share ``lost`` of them falls below it. So it fits the amount
+    of trusted text, however much there is. Only ``BUCKETS`` totals and the
+    threshold are collected. Without trusted text every document passes.
     """
-    target = trusted.select(F.col(id_column)).where(F.col(id_column).isNotNull()).distinct().orderBy(F.xxhash64(id_column), id_column).limit(trusted_rows).withColumn("target", F.lit(1))
+    chosen = trusted.select(F.col(id_column)).where(F.col(id_column).isNotNull()).distinct().orderBy(F.xxhash64(id_column), id_column).limit(trusted_rows)
+    split = F.pmod(F.xxhash64(F.lit("part"), id_column), F.lit(4))
+    ratios = likelihood_ratios(documents, chosen.where(split > 0), id_column, text_column)
+    held = documents.join(F.broadcast(chosen.where(split == 0)), id_column, "left_semi").select(words(F.col(text_column)).alias("words")).where(F.size("words") >= 10)
+    least = held.select(_grams("words").alias("grams")).select(mean_ratio(F.col("grams"), ratios).alias("ratio")).agg(F.percentile("ratio", lost)).first()[0]
+    return QualityModel(ratios, -math.inf if least is None or not any(ratios) else least - MARGIN)
+
+
+def likelihood_ratios(documents: DataFrame, target: DataFrame, id_column: str, text_column: str) -> list[float]:
+    """Log ratio of each bucket's share in the documents that ``target`` lists to its share in all."""
+    target = target.withColumn("target", F.lit(1))
     rows = documents.select(F.col(id_column), words(F.col(text_column)).alias("words"))
     grams = rows.select(id_column, _grams("words").alias("grams")).join(F.broadcast(target), id_column, "left")
     # The outer form keeps the optimiser from testing first, word by word, that the array isn't empty.
@@ -84,24 +107,28 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str =
     ratios = [0.0] * BUCKETS
     if good:
         for r in totals:
-            # Towards the raw share where the target has seen little.
-            share = r["n"] / raw
-            ratios[r["gram"]] = math.log((r["good"] + 20 * share * BUCKETS) / (good + 20 * BUCKETS) / share)
+            # A fixed part of the raw share is mixed in, so a bucket that the target lacks has the same ratio at every size.
+            ratios[r["gram"]] = math.log((1 - RAW_PART) * r["good"] / good * raw / r["n"] + RAW_PART)
     return ratios
 
 
-def judge(documents: DataFrame, ratios: list[float], least: float = -0.06, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def mean_ratio(grams: Column, ratios: list[float]) -> Column:
+    """Mean log-likelihood ratio of a list of buckets."""
+    weights = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")  # folded into one constant
+    return F.aggregate(grams, F.lit(0.0), lambda a, gram: a + F.get(weights, gram)) / F.greatest(F.size(grams), F.lit(1))
+
+
+def judge(documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rule counts, the mean log-likelihood ratio of each text and the verdict.
 
     A document fails the rules with fewer than 10 words or with over 20 % of its
-    words in repeated runs. The others are kept if their mean ratio is at least
-    ``least``, a fixed threshold: equal texts always get equal verdicts.
+    words in repeated runs. The others are kept if their mean ratio reaches the
+    model's threshold, so equal texts always get equal verdicts. Repeated rows are
+    judged each; an empty table gives no rows.
     """
-    weights = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")  # folded into one constant
     counted = rule_counts(documents, id_column, text_column)
     kept = [c for c in counted.columns if c != "words"]
     scored = counted.select(*kept, _grams("words").alias("grams"))
-    total = F.aggregate("grams", F.lit(0.0), lambda a, gram: a + F.get(weights, gram))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scored = scored.select(*kept, failed.alias("base_failed"), (total / F.greatest(F.size("grams"), F.lit(1))).alias("ratio"))
-    return scored.select(*kept, "base_failed", (~F.col("base_failed") & (F.col("ratio") >= least)).alias("kept"), "ratio")
+    scored = scored.select(*kept, failed.alias("base_failed"), mean_ratio(F.col("grams"), model.ratios).alias("ratio"))
+    return scored.select(*kept, "base_failed", (~F.col("base_failed") & (F.col("ratio") >= model.least)).alias("kept"), "ratio")

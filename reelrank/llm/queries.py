@@ -54,7 +54,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of each document; documents labelled as good are the trusted text."""
     documents = folder_table(spark, folder, "documents")
     trusted = folder_table(spark, folder, "labels").where("quality = 1")
-    return quality.judge(documents, quality.likelihood_ratios(documents, trusted))
+    return quality.judge(documents, quality.fit(documents, trusted))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

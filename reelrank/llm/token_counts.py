@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.words import chunks
@@ -54,7 +54,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, id_
     located = documents.select(F.sha2(text, 256).alias("content"), F.xxhash64(F.col(id_column)).alias("at"))
     missing = located.groupBy("content").agg(F.min("at").alias("at"))
     if _exists(spark, cache_path):
-        known = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version)
+        known = stored_counts(spark, cache_path, version)
         missing = missing.join(known, "content", "left_anti")
     texts = documents.select(F.xxhash64(F.col(id_column)).alias("at"), F.sha2(text, 256).alias("content"), text.alias("text"))
     chosen = texts.join(missing, ["at", "content"], "left_semi").select("content", "text")
@@ -68,8 +68,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, id_
     # Repeated rows share id and text and are both encoded; the cache takes one count for them.
     encoded = chosen.mapInArrow(encode, CACHE_SCHEMA).groupBy("content", "tokenizer").agg(F.max("n_tokens").alias("n_tokens"))
     encoded.write.mode("append").parquet(cache_path)
-    counts = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version).select("content", "n_tokens")
-    return keyed.join(counts, "content").select(id_column, "n_bytes", "n_tokens")
+    return keyed.join(stored_counts(spark, cache_path, version), "content").select(id_column, "n_bytes", "n_tokens")
+
+
+def stored_counts(spark: SparkSession, cache_path: str, version: str) -> DataFrame:
+    """(content, n_tokens) of one tokenizer, each text once even if two jobs added it at the same time."""
+    return spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
 
 def _exists(spark, path: str) -> bool:

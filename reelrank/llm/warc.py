@@ -11,11 +11,12 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.storage import saved
@@ -23,6 +24,7 @@ from reelrank.llm.words import chunks
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 18
+BUNDLE_BYTES = 1 << 30
 
 INDEX = "bundle string, frame_start long, frame_bytes long, record_start long, record_bytes long, refers_to string"
 
@@ -48,14 +50,23 @@ def read_seek_table(file) -> list[tuple[int, int]]:
     return frames
 
 
-def warc_record(record_id: str, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record_name(record_id: str | None) -> str:
+    """The URN of a page; records of pages without an id get one that no page has."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if record_id is None else f"<urn:page:{record_id}>"
+
+
+def page_id(name: str | None) -> str | None:
+    return name[len("<urn:page:") : -1] if name and name.startswith("<urn:page:") else None
+
+
+def warc_record(record_id: str | None, url: str, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One WARC/1.1 record; a revisit has the payload's digest and no payload of its own."""
     head = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if refers_to is not None else 'response'}", f"WARC-Record-ID: <urn:page:{record_id}>",
+        "WARC/1.1", f"WARC-Type: {'revisit' if refers_to is not None else 'response'}", f"WARC-Record-ID: {record_name(record_id)}", f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join(url.split())}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}",
     ]
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        head += [f"WARC-Refers-To: {record_name(refers_to)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     body = b"" if refers_to is not None else payload
     return "\r\n".join([*head, "Content-Type: text/html", f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
 
@@ -67,15 +78,53 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])]
 
 
+class Bundle:
+    """A new bundle file that takes records one after another."""
+
+    def __init__(self, store: fs.FileSystem, root: str):
+        self.name, self.at, self.frames, self.frame = f"{uuid.uuid4().hex}.warc.zst", 0, [], bytearray()
+        self.file, self.packer = store.open_output_stream(f"{root}/{self.name}", compression=None), zstandard.ZstdCompressor(level=3)
+        self.waiting: list[tuple[int, int]] = []
+
+    def add(self, record: bytes) -> None:
+        self.waiting.append((len(self.frame), len(record)))
+        self.frame += record
+
+    def flush(self) -> list[tuple[str, int, int, int, int]]:
+        """Write the records added since the last call as one frame; return where each lies."""
+        if not self.frame:
+            return []
+        packed = self.packer.compress(bytes(self.frame))
+        self.file.write(packed)
+        self.frames.append((len(packed), len(self.frame)))
+        places = [(self.name, self.at, len(packed), start, size) for start, size in self.waiting]
+        self.at += len(packed)
+        self.frame, self.waiting = bytearray(), []
+        return places
+
+    def close(self) -> None:
+        self.file.write(seek_table(self.frames))
+        self.file.close()
+
+
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The folder on the file system that Spark means by it, as a URI for tasks."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return uri.replace("s3a://", "s3://", 1) if uri.startswith("s3a://") else uri
+
+
 def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 1000, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Write one record per page into bundles under ``folder``; return where each record lies.
 
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, the one
     with the largest id is a response and the others are revisits of it. A null
-    payload is empty; a null id never stands for others. Rows that repeat the
-    winner's id and payload are responses too. An empty table writes no bundle.
-    ``folder`` is a URI or path that every executor can write.
+    payload is empty; a null id stays null and never stands for others. Rows that
+    repeat the winner's id and payload are responses too. An empty table writes no
+    record. ``folder`` is a path that Spark and every executor can write; a task
+    fills bundles of about ``BUNDLE_BYTES`` there, one at a time.
     """
+    target, date = shared_uri(pages.sparkSession, folder), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_column), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"), html.alias("text"), F.sha1(html).alias("digest"))
     large = pages.select(F.col(id_column).alias("id"), F.sha1(html).alias("digest"), F.octet_length(html).alias("n")).where(F.col("n") >= smallest_revisit)
@@ -85,35 +134,23 @@ def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 1000,
     decided = rows.join(revisits, ["id", "digest"], "left").select(F.col("id").cast("string").alias("id"), "url", "text", "digest", F.col("refers_to").cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(target)
         store.create_dir(root, recursive=True)
-        packer = zstandard.ZstdCompressor(level=3)
+        bundle = None
         for batch in chunks(batches):
-            name, at, frames, frame, open_rows, index = f"{uuid.uuid4().hex}.warc.zst", 0, [], bytearray(), [], []
-            with store.open_output_stream(f"{root}/{name}", compression=None) as file:
-
-                def flush() -> None:
-                    nonlocal at, frame
-                    packed = packer.compress(bytes(frame))
-                    file.write(packed)
-                    frames.append((len(packed), len(frame)))
-                    index.extend((name, at, len(packed), start, size, other) for start, size, other in open_rows)
-                    at += len(packed)
-                    frame = bytearray()
-                    open_rows.clear()
-
-                for row in batch.to_pylist():
-                    record = warc_record(row["id"], row["url"], row["text"].encode(), row["digest"], row["refers_to"])
-                    open_rows.append((len(frame), len(record), row["refers_to"]))
-                    frame += record
-                    if len(frame) >= FRAME_BYTES:
-                        flush()
-                if frame:
-                    flush()
-                file.write(seek_table(frames))
-            columns = list(zip(*index))
-            kinds = [pa.string(), *[pa.int64()] * 4, pa.string()]
-            yield pa.record_batch([batch.column("id"), *(pa.array(x, k) for x, k in zip(columns, kinds))], names=["id", *(x.split()[0] for x in INDEX.split(", "))])
+            bundle, places = bundle or Bundle(store, root), []
+            for row in batch.to_pylist():
+                bundle.add(warc_record(row["id"], row["url"], row["text"].encode(), row["digest"], row["refers_to"], date))
+                if len(bundle.frame) >= FRAME_BYTES:
+                    places += bundle.flush()
+            places += bundle.flush()
+            if bundle.at >= BUNDLE_BYTES:
+                bundle.close()
+                bundle = None
+            kinds = [pa.string(), *[pa.int64()] * 4]
+            yield pa.record_batch([batch.column("id"), *(pa.array(x, k) for x, k in zip(zip(*places), kinds)), batch.column("refers_to")], names=["id", *(x.split()[0] for x in INDEX.split(", "))])
+        if bundle:
+            bundle.close()
 
     # The saved index names only the bundles of tasks that were counted; a task that ran twice leaves a bundle nobody reads.
     return saved(decided.mapInArrow(write, f"id string, {INDEX}"), "warc-index")
@@ -126,8 +163,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     revisit states those of the payload that it refers to.
     """
 
+    source = shared_uri(index.sparkSession, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(source)
         unpacker = zstandard.ZstdDecompressor()
         opened, at, frame, file, known = None, None, b"", None, set()
         for batch in batches:
@@ -145,12 +184,11 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     file.seek(at)
                     frame = unpacker.decompress(file.read(row["frame_bytes"]))
                 fields, payload = parse_record(frame[row["record_start"] : row["record_start"] + row["record_bytes"]])
-                name = lambda x: None if x is None else x.removeprefix("<urn:page:").removesuffix(">")
                 whole = fields["WARC-Type"] == "response"
                 found.append((
-                    name(fields["WARC-Record-ID"]), len(payload) if whole else int(fields["X-Payload-Length"]),
+                    page_id(fields["WARC-Record-ID"]), len(payload) if whole else int(fields["X-Payload-Length"]),
                     hashlib.sha1(payload).hexdigest() if whole else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                    fields["WARC-Type"], name(fields.get("WARC-Refers-To")),
+                    fields["WARC-Type"], page_id(fields.get("WARC-Refers-To")),
                 ))
             if found:
                 kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
