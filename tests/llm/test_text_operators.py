@@ -13,6 +13,7 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -173,16 +174,32 @@ def test_token_counts_reuse_the_cache(documents, empty):
         assert len(rows) == len(ROWS)
         assert all((r["n_bytes"], r["n_tokens"]) == (len(texts[r["doc_id"]].encode()), len(plain.encode(texts[r["doc_id"]]))) for r in rows)
         assert documents.sparkSession.read.parquet(cache).count() == len(set(texts.values()))
+    stored = documents.sparkSession.read.parquet(cache)
+    stored.limit(4).write.mode("append").parquet(cache)  # as if another job had added the same texts at the same time
+    assert token_counts.count_tokens(documents, path, cache).count() == len(ROWS)
     assert token_counts.count_tokens(empty, path, cache).count() == 0
 
 
 def test_warc_round_trip(spark):
+    """Ids, also null and repeated ones, come back as they were, from few large bundles of valid records."""
     page = "<p>é</p>" * 200
-    rows = [(1, "http://a", page), (3, "http://b", page), (2, None, "small"), (4, "http://c", "small"), (5, "x", None)]
-    pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), tempfile.mkdtemp()
-    got = {r["id"]: r for r in warc.read_archives(warc.write_archives(pages, folder), folder).collect()}
-    assert {k: (r["record_type"], r["refers_to"]) for k, r in got.items()} == {"1": ("revisit", "3"), **{k: ("response", None) for k in "2345"}}
-    assert all(got[str(i)]["payload_digest"] == hashlib.sha1((t or "").encode()).hexdigest() and got[str(i)]["payload_bytes"] == len((t or "").encode()) for i, _, t in rows)
+    rows = [(1, "http://a", page), (3, "http://b", page), (2, None, "small"), (4, "http://c", "small"), (5, "x", None), (None, "y", page), (3, "http://b", page)]
+    pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), tempfile.mkdtemp()
+    index = warc.write_archives(pages, folder)
+    found = warc.read_archives(index, folder).collect()
+    assert sorted((str(r["id"]), r["record_type"], r["refers_to"]) for r in found) == sorted([
+        ("1", "revisit", "3"), ("2", "response", None), ("3", "response", None), ("3", "response", None), ("4", "response", None), ("5", "response", None), ("None", "response", None)])
+    got = {r["id"]: r for r in found}
+    assert None in got
+    assert all(got[i and str(i)]["payload_digest"] == hashlib.sha1((t or "").encode()).hexdigest() and got[i and str(i)]["payload_bytes"] == len((t or "").encode()) for i, _, t in rows)
+    bundles = [x for x in os.listdir(folder) if x.endswith(".zst")]
+    assert len(bundles) == 1
+    with open(f"{folder}/{bundles[0]}", "rb") as file:
+        records = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read().decode().split("WARC/1.1\r\n")[1:]
+    assert len(records) == len(rows)
+    for record in records:
+        fields = dict(x.split(": ", 1) for x in record.partition("\r\n\r\n")[0].split("\r\n"))
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields) and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
     assert warc.write_archives(pages.where("false"), folder).count() == 0
 
 
@@ -249,14 +266,33 @@ def test_toxic_words_are_learned(spark, empty):
     assert toxicity.score(table, unlabelled).where("predicted = 1").count() == 0
 
 
-def test_quality_counts_and_verdicts(spark, documents, empty):
-    repeated = "a b c d e f g a b c d e x\n\nline\nline\n# $"
-    table = documents.unionByName(spark.createDataFrame([(20, repeated, 0.0, "")], SCHEMA))
-    ratios = quality.likelihood_ratios(table, table.where("doc_id = 1"))
-    got = {r["doc_id"]: r for r in quality.judge(table, ratios).collect()}
-    assert (got[20]["n_words"], got[20]["n_repeat_words"], got[20]["n_dup_lines"], got[20]["n_symbols"]) == (17, 10, 1, 2)
-    assert got[20]["base_failed"] and got[4]["base_failed"] and got[1]["kept"] and got[6]["word_chars"] == 0
-    assert quality.judge(empty, quality.likelihood_ratios(empty, empty)).count() == 0
+def test_quality_counts_equal_plain_rules(spark, documents, empty):
+    """Random lines of few words, so that lines and runs repeat, against the rules written out."""
+    rng = np.random.default_rng(6)
+    texts = ["\n".join(" ".join(rng.choice(["a", "b#", "|", "é", "$x", "", "\t"], rng.integers(0, 9))) for _ in range(rng.integers(1, 9))) for _ in range(300)]
+    table = documents.unionByName(spark.createDataFrame([(100 + k, t, 0.0, "") for k, t in enumerate(texts)], SCHEMA))
+    got = {r["doc_id"]: r for r in quality.judge(table, quality.fit(table, table.where("doc_id = 1"))).collect()}
+    for i, text in [*((i, t or "") for i, t, *_ in ROWS), *enumerate(texts, 100)]:
+        own = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        runs = Counter(tuple(own[k : k + 5]) for k in range(len(own) - 4))
+        repeated = {k + j for k in range(len(own) - 4) if runs[tuple(own[k : k + 5])] > 1 for j in range(5)}
+        row = got[i]
+        assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == (len(own), len("".join(own)), sum(x in "#*$%&|<>" for x in text), len(lines) - len(set(lines)), len(repeated)), text
+        assert row["base_failed"] == (len(own) < 10 or 100 * len(repeated) > 20 * len(own)) and not (row["base_failed"] and row["kept"])
+    assert quality.judge(empty, quality.fit(empty, empty)).count() == 0
+
+
+@pytest.mark.parametrize("trusted", [60, 600])
+def test_quality_verdict_is_alike_for_little_and_much_trusted_text(spark, trusted):
+    """Made-up prose of common words, and junk that no trusted text holds."""
+    rng = np.random.default_rng(9)
+    prose, junk = [f"word{k}" for k in range(80)], [f"zz{k}###" for k in range(80)]
+    rows = [(k, " ".join(rng.choice(junk if k % 10 == 0 else prose, 80))) for k in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality.fit(table, table.where(f"doc_id % 10 > 0 and doc_id < {trusted}"))
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(table, model).collect()}
+    assert not any(kept[k] for k in range(0, 1500, 10)) and np.mean([v for k, v in kept.items() if k % 10]) > 0.9
 
 
 def test_personal_data(spark, empty):
