@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.storage import saved
 from reelrank.llm.words import chunks
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
@@ -68,7 +69,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, id_
     # Repeated rows share id and text and are both encoded; the cache takes one count for them.
     encoded = chosen.mapInArrow(encode, CACHE_SCHEMA).groupBy("content", "tokenizer").agg(F.max("n_tokens").alias("n_tokens"))
     encoded.write.mode("append").parquet(cache_path)
-    return keyed.join(stored_counts(spark, cache_path, version), "content").select(id_column, "n_bytes", "n_tokens")
+    # Saved first: with no aggregation next to the join, Spark can split the rows of a text with very many copies.
+    return keyed.join(saved(stored_counts(spark, cache_path, version), "token-counts"), "content").select(id_column, "n_bytes", "n_tokens")
 
 
 def stored_counts(spark: SparkSession, cache_path: str, version: str) -> DataFrame:
