@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +43,14 @@ def _code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.select([a < 0x80, a < 0xE0, a < 0xF0], [a, (a & 31) << 6 | b & 63, (a & 15) << 12 | (b & 63) << 6 | c & 63], (a & 7) << 18 | (b & 63) << 12 | (c & 63) << 6 | d & 63)
 
 
-@cache
-def _alphabetic() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.array([chr(x).isalpha() for x in range(0x110000)])
-
-
 def letters_before(data: np.ndarray) -> np.ndarray:
     """How many letters begin before each byte of UTF-8 text, and in all of it."""
     first = (_LETTER[data] > 0) & (data < 0x80)
     wide = np.flatnonzero(data >= 0xC0)
-    first[wide] = _alphabetic()[_code_points(data, wide)]
+    points = _code_points(data, wide)
+    seen = np.bincount(points) > 0
+    seen[seen] = [chr(x).isalpha() for x in np.flatnonzero(seen).tolist()]  # each different character is looked up once
+    first[wide] = seen[points]
     return np.concatenate([[0], np.cumsum(first)])
 
 
