@@ -164,6 +164,26 @@ def test_decontamination_matches_plain_search(spark, documents, empty):
     assert decontamination.contamination(empty, benchmark).count() == 0
 
 
+def test_contamination_equals_every_window_tried(spark):
+    """Random texts of few words, so that windows of 13 words occur, repeat and share their rarest parts."""
+    rng = np.random.default_rng(12)
+    draw = lambda n: " ".join(rng.choice(["aa", "bb", "Cc", "7", "é"], n, p=[0.6, 0.2, 0.1, 0.05, 0.05]))
+    items = [(f"i{k}", draw(rng.integers(1, 18))) for k in range(25)]
+    texts = [" - ".join([draw(rng.integers(0, 40)), items[k % 25][1] if k % 3 else "", draw(rng.integers(0, 40))]) for k in range(60)]
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
+    found = decontamination.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    for row in found.collect():
+        own, hit, names = cut(texts[row["doc_id"]]), set(), set()
+        for name, text in items:
+            item = cut(text)
+            width = min(13, len(item))
+            windows = {tuple(item[k : k + width]) for k in range(len(item) - width + 1)}
+            places = [k for k in range(len(own) - width + 1) if tuple(own[k : k + width]) in windows]
+            hit |= {k + j for k in places for j in range(width)}
+            names |= {name} if places else set()
+        assert (row["n_words"], row["n_hit"], sorted(row["item_ids"]), row["contaminated"]) == (len(own), len(hit), sorted(names), bool(hit) and 20 * len(hit) >= len(own))
+
+
 def test_token_counts_reuse_the_cache(documents, empty):
     import sentencepiece
 
