@@ -87,6 +87,25 @@ def test_language_model_counts_every_token(documents, empty):
     assert (few[5]["n_known"], few[7]["n_known"], few[7]["train_tokens"]) == (1, 3, 3)
 
 
+def test_language_model_equals_a_plain_trigram_model(documents):
+    rows = {(r["doc_id"], r["n_tokens"]): r["score"] for r in language_model.score_texts(documents, F.col("doc_id") != 1).collect()}
+    counts = [Counter(), Counter(), Counter()]  # runs of one, two and three tokens; two ends stand before each text
+    for i, t, *_ in ROWS:
+        own = [None, None, *folded(t), None]
+        for k in range(2, len(own)) if i is not None and i != 1 else ():
+            for n in range(3):
+                counts[n][tuple(own[k - n : k + 1])] += 1
+    for i, t, *_ in ROWS:
+        own, score = [None, None, *folded(t), None], 0.0
+        for k in range(2, len(own)):
+            chance = (counts[0][own[k],] + 0.1) / (counts[0].total() + 0.1 * (len(counts[0]) + 1))
+            for n in (1, 2):
+                before = counts[0][None,] if k == 2 else counts[n - 1][tuple(own[k - n : k])]
+                chance = (counts[n][tuple(own[k - n : k + 1])] + 2 * chance) / (before + 2)
+            score += np.log10(chance)
+        assert rows[i, len(own) - 2] == pytest.approx(score, abs=0.03 * (len(own) - 2))  # counts are kept in steps of a tenth of their logarithm
+
+
 @pytest.mark.parametrize("centres, block", [(jaccard.CENTRES, jaccard.BLOCK), (0, 4)])  # the second deals every larger meeting into cells
 def test_near_duplicates_match_all_pairs(spark, empty, monkeypatch, centres, block):
     monkeypatch.setattr(jaccard, "CENTRES", centres)
