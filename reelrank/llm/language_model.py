@@ -26,7 +26,7 @@ from reelrank.llm.words import SPACED, chunks, hash_words, mixed
 
 #: Stands for the end of a text, and as a context for the start of one.
 END = np.uint64(0x5851F42D4C957F2D)
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 SHARD_BYTES = 1 << 23
 #: Bits of an n-gram's context in its key; those of its last word follow. Its shard is chosen by other bits.
 CONTEXT_BITS = 20
