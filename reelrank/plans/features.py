@@ -61,6 +61,11 @@ def recommend_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).cascade(5)
 
 
+def recommend_cascade_with_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Films near each user's collaborative list, where plot summaries count towards nearness."""
+    return Study(spark, folder).cascade(5, overview=True)
+
+
 def user_recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
     return recommenders.report(Study(spark, folder))
 
@@ -324,6 +329,8 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
 WHERE rank <= 5
 """
 
+RECOMMEND_CASCADE_WITH_OVERVIEW_SQL = RECOMMEND_CASCADE_SQL.replace("JOIN neighbors n ON", "JOIN neighbors_ov n ON")
+
 USER_RECOMMENDATION_REPORT_SQL = DOCUMENT_STEPS_SQL + CONTENT_STEPS_SQL + LIKED_STEPS_SQL + """
 , train_users AS (SELECT DISTINCT user_id FROM train)
 , history AS (

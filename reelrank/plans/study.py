@@ -252,9 +252,9 @@ class Study:
         by_content = self.content(k) if by_content is None else by_content
         return content.recommend_mixed(cf, by_content, self.neighbors(False, k), k)
 
-    def cascade(self, k: int = 5, cf: DataFrame | None = None) -> DataFrame:
+    def cascade(self, k: int = 5, cf: DataFrame | None = None, overview: bool = False) -> DataFrame:
         cf = self.collaborative(k) if cf is None else cf
-        return content.recommend_cascade(cf, self.neighbors(False, k), k)
+        return content.recommend_cascade(cf, self.neighbors(overview, k), k)
 
     def recommenders(self, k: int) -> dict[str, DataFrame]:
         """Every deterministic recommender's lists built with ``k`` (also as fan-out)."""
