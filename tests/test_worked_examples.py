@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelrank.functions import tiles
 from reelrank.operators import content, evaluation, factors, popularity, similarity, text
 
 
@@ -187,3 +190,36 @@ def test_wide_ids_are_fitted_and_returned(spark):
     assert all(any(r["factors"]) for r in users + items)
     index = factors.index_ids(train.selectExpr("item_id as id"), buckets=2).collect()
     assert sorted(r["index"] for r in index) == [0, 1, 2, 3]
+
+
+def test_large_blocks_send_each_item_to_few_tasks():
+    assert [tiles.block_count(n) for n in (0, 2_000, 240_000, 1_000_000)] == [1, 1, 16, 16]
+
+
+@pytest.mark.parametrize("n", [1, 7, 400])
+def test_best_per_row_over_tiles_equals_sorting(n):
+    rng = np.random.default_rng(n)
+    scores = rng.integers(0, 50, (30, 900)) / 50  # many ties
+    best = tiles.BestPerRow(30, n)
+    for cols in (slice(0, 500), slice(500, 900)):
+        best.add(slice(0, 30), np.arange(900)[cols], scores[:, cols])
+    row, column, found = best.result()
+    want = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+    assert row.tolist() == np.repeat(np.arange(30), n).tolist()
+    assert column.tolist() == want.ravel().tolist()
+    assert found.tolist() == scores[row, column].tolist()
+
+
+def test_block_similarities_equal_a_dense_product(monkeypatch):
+    """Two blocks of several tiles, with frequent terms as dense columns and rare ones as pairs."""
+    monkeypatch.setattr(tiles, "TILE", 16)
+    rng = np.random.default_rng(5)
+    dense = rng.random((90, 300)) * (rng.random((90, 300)) < np.linspace(0.005, 0.6, 300))
+    lists = [np.flatnonzero(row) for row in dense]
+    columns = {"item_id": range(90), "terms": lists, "weights": [row[t] for row, t in zip(dense, lists)]}
+    batch = pa.record_batch([pa.array(x) for x in columns.values()], names=list(columns))
+    a, b = similarity._Block([batch.slice(0, 50)]), similarity._Block([batch.slice(50)])
+    product = np.zeros((50, 40))
+    for rows, cols, sims in similarity._similarity_tiles(a, b):
+        product[rows, cols] = sims
+    assert np.allclose(product, dense[:50] @ dense[50:].T, atol=1e-12)
