@@ -60,5 +60,5 @@ def recommendation_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish everyone's list as of the last run, then refresh those who have rated since."""
     study, out_dir = Study(spark, folder), session.run_folder(spark, "refresh")
     model, ratings = saved_model(study.train, out_dir, save=study.keep), study.dated_interactions
-    publish_lists(factors.recommend_unseen(model, ratings.where(F.col("ts") < int(LAST_RUN.timestamp())), LIST_LENGTH), out_dir, run=0)
+    publish_lists(factors.recommend_unseen(model, ratings.where(F.col("ts") < int(LAST_RUN.timestamp())), LIST_LENGTH, save=study.keep), out_dir, run=0)
     return refresh_lists(ratings, model, out_dir, LAST_RUN, run=1)

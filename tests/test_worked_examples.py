@@ -223,3 +223,16 @@ def test_block_similarities_equal_a_dense_product(monkeypatch):
     for rows, cols, sims in similarity._similarity_tiles(a, b):
         product[rows, cols] = sims
     assert np.allclose(product, dense[:50] @ dense[50:].T, atol=1e-12)
+
+
+def test_users_with_equal_profiles_share_one_ranking(spark):
+    """Thirty users alike are scored as one profile, and each still gets the best items they have not rated."""
+    train = spark.createDataFrame([(u * 153, i, 5) for u in range(1, 31) for i in range(1, 40) if (u + i) % 3], "user_id long, item_id long, rating int")
+    model, scored = factors.stand_in_model(train), []
+    lists = factors.recommend_unseen(model, train, 3, save=lambda df: scored.append(df) or df)
+    assert scored[1].select("profile").distinct().count() == 1
+    pairs = train.select("user_id").distinct().crossJoin(train.select("item_id").distinct()).join(train, ["user_id", "item_id"], "left_anti")
+    want = {}
+    for r in sorted(factors.predict(model, pairs).collect(), key=lambda r: (-r["estimate"], r["item_id"])):
+        want.setdefault(r["user_id"], []).append((r["item_id"], round(r["estimate"], 6)))
+    assert _lists(lists) == {u: found[:3] for u, found in want.items()}
