@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators import analytics, audience, colikes, factors, similarity, text
+from reelrank.operators import fuzzy, analytics, audience, colikes, factors, similarity, text
 from reelrank.plans import audit, features, metadata, refresh
 from reelrank.plans.audience import saved_summaries
 from reelrank.plans.study import Study
@@ -196,3 +196,26 @@ def test_profile_counts_by_hand(spark):
     table = spark.createDataFrame([(1, "a", None), (1, "A", None), (2, None, None)], "x int, y string, z double")
     want = [("t", "x", 3, 3, 2), ("t", "y", 3, 2, 2), ("t", "z", 3, 0, 0)]
     assert rows(analytics.profile_table(table, "t")) == rows(analytics.profile_table(table, "t", 0.01)) == want
+
+
+def test_only_queries_far_from_every_title_meet_all_titles(spark, monkeypatch):
+    """Made-up titles; the dotted capital I becomes two letters in lower case, so its title is shorter than it matches."""
+    titles = [(1, "Alien"), (2, "alien"), (3, "Aliens"), (4, "\u0130z"), (5, "i\u0307zy"), (6, "The Long Road"), (7, "A"), (8, "Alien")]
+    queries = ["Alen", "ALIENS", "i\u0307z", "The Rod", "", "xyz", "Te Long Road"]
+    met, meet = [], fuzzy._meet
+    monkeypatch.setattr(fuzzy, "_meet", lambda q, t, size: met.append((q.count(), t.count())) or meet(q, t, size))
+    got = fuzzy.match_titles(spark.createDataFrame([(q,) for q in queries], "query string"), spark.createDataFrame(titles, "item_id long, title string")).collect()
+
+    def common(a: str, b: str) -> int:
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for k, y in enumerate(b):
+                new.append(row[k] + 1 if x == y else max(row[k + 1], new[k]))
+            row = new
+        return row[-1]
+
+    for r in got:
+        best = min((-common(r["query"].lower(), t.lower()), len(t), i, t) for i, t in titles)
+        assert (-r["lcs_length"], r["item_id"], r["title"]) == (best[0], best[2], best[3]), r
+    assert len(got) == len(queries) and sorted(met) == [(2, 7), (5, 1)]
