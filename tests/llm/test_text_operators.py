@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelrank.llm import decontamination, jaccard, language_id, language_model, packing, pii, quality, token_counts, toxicity, warc, words
 from reelrank.llm.trie import MonotoneList, NgramTrie, restored
+from reelrank.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, score double, `key` string"
 BASE = " ".join(f"word{k}" for k in range(40))
@@ -343,6 +344,14 @@ def test_every_trusted_text_teaches_quality(spark):
     assert all(model.ratios[b] > 0 for (b,) in buckets)
 
 
+def test_learning_quality_saves_no_copy_of_the_trusted_texts(spark, documents):
+    folder = os.path.join(checkpoint_root(spark), "reelrank")
+    saved = lambda: set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    before = saved()
+    assert any(quality.fit(documents, documents.where("doc_id < 4")).ratios)
+    assert saved() == before
+
+
 def test_every_labelled_text_counts_for_toxicity(spark):
     """Made-up insults, each in two toxic texts only, among more clean texts than one file of rows holds."""
     rows = [(k, f"insult{k % 60} some plain words", 1) for k in range(120)] + [(k, f"plain words number{k}", 0) for k in range(120, 600)]
