@@ -58,6 +58,12 @@ def test_equal_words_have_equal_hashes():
     assert part.hashes.tolist() == found.hashes[3:].tolist()
 
 
+def test_short_texts_need_little_memory_to_hash(monkeypatch):
+    monkeypatch.setattr(words, "_powers", [np.ones(1, np.uint64), np.ones(1, np.uint64)])
+    assert words.hash_words(pa.array(["one two"])).counts.tolist() == [2]
+    assert all(len(x) < 100 for x in words._powers)
+
+
 def test_trie_finds_exactly_its_pairs():
     rng = np.random.default_rng(1)
     contexts, successors = rng.integers(0, 2**64, 60, np.uint64)[rng.integers(0, 60, 3000)], rng.integers(0, 200, 3000).astype(np.uint64)
