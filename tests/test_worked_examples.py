@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelrank.functions import tiles
+from reelrank.functions import blocks, tiles
 from reelrank.operators import content, evaluation, factors, popularity, similarity, text
 
 
@@ -236,3 +237,22 @@ def test_users_with_equal_profiles_share_one_ranking(spark):
     for r in sorted(factors.predict(model, pairs).collect(), key=lambda r: (-r["estimate"], r["item_id"])):
         want.setdefault(r["user_id"], []).append((r["item_id"], round(r["estimate"], 6)))
     assert _lists(lists) == {u: found[:3] for u, found in want.items()}
+
+
+def test_meeting_blocks_copies_no_rows(spark):
+    """Every pair of blocks meets once, and no row is sent anywhere for it."""
+    rows = spark.range(20).select("id", (F.col("id") % 5).cast("int").alias("place"))
+    left = blocks.saved_blocks(rows.select("id"), blocks.block_of("id", 4))
+
+    def count(a, b):
+        yield pa.record_batch([pa.array([a.num_rows * (a.num_rows - 1) // 2 if b is None else a.num_rows * b.num_rows])], names=["n"])
+
+    assert left.count() <= 4
+    assert blocks.meet(left, left, count, "n long").groupBy().sum("n").first()[0] == 20 * 19 // 2
+    right = blocks.saved_blocks(rows.where("id < 7").select("id"), blocks.block_of("id", 3))
+    assert blocks.meet(left, right, lambda a, b: iter([pa.record_batch([pa.array([a.num_rows * b.num_rows])], names=["n"])]), "n long").groupBy().sum("n").first()[0] == 140
+
+
+def test_similar_pairs_need_no_copies_of_the_items(spark):
+    pairs = similarity.item_similarity(text.tfidf(_docs(spark)), block_size=1)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
