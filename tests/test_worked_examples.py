@@ -256,3 +256,10 @@ def test_meeting_blocks_copies_no_rows(spark):
 def test_similar_pairs_need_no_copies_of_the_items(spark):
     pairs = similarity.item_similarity(text.tfidf(_docs(spark)), block_size=1)
     assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unseen_items_are_scored_without_copies_of_the_factors(spark):
+    """One shuffle ranks the local winners; none deals users or items to block pairs."""
+    train, saved = _train(spark), []
+    factors.recommend_unseen(factors.stand_in_model(train), train, 2, block_size=1, save=lambda df: saved.append(df) or df)
+    assert saved[1]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
