@@ -276,6 +276,14 @@ def test_letters_decide_not_bytes(spark):
     assert language_id.identify(rows.where("false"), language_id.fit(taught)).count() == 0
 
 
+def test_every_labelled_text_counts_for_its_language(spark):
+    """The share of a bucket never seen tells how many letter triples were counted, one a byte."""
+    table = spark.range(20_000).select(F.format_string("word%06d", "id").alias("text"), F.lit("aa").alias("lang"))
+    model = language_id.fit(table)
+    counted = 0.5 / np.exp(model.weights.min().astype(float)) - 0.5 * language_id.BUCKETS
+    assert counted == pytest.approx(200_000, rel=1e-3)
+
+
 def test_language_path_is_the_best_of_all():
     model = language_id.LanguageModel(["aa", "bb", "cc"], np.zeros((3, 1)), np.ones((1, 3), bool))
     halves = np.array([[0, 4, -9], [0, 4, -9], [0, -9, 4], [0, -9, 4]], float)  # each half gains less than a switch, both together more
